@@ -127,3 +127,37 @@ def running_max_before(
     carry_in = per_part.select(_PID, F.max("_pmax").over(wp).alias("_carry"))
     joined = local.join(F.broadcast(carry_in), on=_PID, how="left")
     return joined.select(*df.columns, F.greatest("_local_max", "_carry").alias(out))
+
+
+def fill_forward(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    value: str,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` at or before each row within its group.
+
+    Used to attach each line of a file to the statement header above it. A
+    large group (one huge file) is split over range partitions; each partition
+    fills locally and takes the value carried out of earlier partitions from a
+    table of one row per (partition, group).
+    """
+    ranged = _ranged(df, group, order, partitions)
+    w = (
+        Window.partitionBy(_PID, *group)
+        .orderBy(_LOCAL)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    local = ranged.select("*", F.last(value, ignorenulls=True).over(w).alias("_local_fill"))
+    last = (
+        ranged.where(F.col(value).isNotNull())
+        .groupBy(_PID, *group)
+        .agg(F.max_by(F.col(value), F.col(_LOCAL)).alias("_plast"))
+    )
+    pieces = ranged.select(_PID, *group).distinct().join(last, [_PID, *group], "left")
+    wp = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carry = pieces.select(_PID, *group, F.last("_plast", ignorenulls=True).over(wp).alias("_carry"))
+    joined = local.join(carry, [_PID, *group], "left")
+    return joined.select(*df.columns, F.coalesce("_local_fill", "_carry").alias(out))
