@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from windrose.operators import dump_migration as mig
 from windrose.operators import trades
-from windrose.session import materialize
 from windrose.sources import dumps
 from windrose.sources.tables import TRADE_COLUMNS, read_table
 
@@ -20,15 +19,15 @@ def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(dumps.judge_sql_dump(_dump(spark, data_dir)))
+    return dumps.judge_sql_dump(_dump(spark, data_dir))
 
 
 def _judged_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(dumps.judge_insert_lines(_dump(spark, data_dir)))
+    return dumps.judge_insert_lines(_dump(spark, data_dir))
 
 
 def _judged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(dumps.judge_trade_csv(_dump(spark, data_dir)))
+    return dumps.judge_trade_csv(_dump(spark, data_dir))
 
 
 def parse_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +104,7 @@ def missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump rows absent from the generated shard INSERTs (re-parsed)."""
     judged = _judged_dump(spark, data_dir)
     statements = mig.shard_inserts(judged).select("seq", F.lit("generated.sql").alias("file"), F.col("statement").alias("line"))
-    target = materialize(dumps.judge_insert_lines(
-        statements.withColumn("file", F.lit("trade_history_inserts_0.sql"))
-    ))
+    target = dumps.judge_insert_lines(statements.withColumn("file", F.lit("trade_history_inserts_0.sql")))
     return mig.missing_rows(dumps.trade_rows(judged), dumps.trade_rows(target))
 
 

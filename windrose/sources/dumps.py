@@ -5,6 +5,10 @@ line's position. Every line is judged on its own shape, so files can be
 split across tasks; the only per-file fact needed is where a dump's preamble
 ends (its first ``INSERT INTO`` line), which is a small aggregate per file.
 
+The judged lines are written once to the checkpoint folder (``materialize``):
+every output then filters the stored verdicts instead of re-running the parse,
+and filters on the verdict cannot be pushed into the parse expressions.
+
 Each judged line carries a ``verdict``: 'ok' for an accepted tuple, 'preamble',
 'header' and 'blank' for lines that are skipped silently, and
 'unrecognised line' or 'bad value' for rejects.
@@ -16,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from windrose.session import materialize
 from windrose.sources.tables import TRADE_COLUMNS, TRADE_FIELDS
 
 DUMP_FILE = r"^trade_history_[0-9]+\.sql$"
@@ -201,7 +206,7 @@ def judge_sql_dump(dump: DataFrame) -> DataFrame:
         .when((F.size("tokens") != len(TRADE_COLUMNS)) | bad, F.lit(BAD_VALUE))
         .otherwise(F.lit(OK))
     )
-    return judged.select("seq", "file", "line", "text", verdict.alias("verdict"), "tokens", *TRADE_COLUMNS)
+    return materialize(judged.select("seq", "file", "line", "text", verdict.alias("verdict"), "tokens", *TRADE_COLUMNS))
 
 
 def judge_insert_lines(dump: DataFrame) -> DataFrame:
@@ -240,9 +245,9 @@ def judge_insert_lines(dump: DataFrame) -> DataFrame:
         .when((F.size("names") != n) | (F.size("_values") != n) | ~all_named | bad, F.lit(BAD_VALUE))
         .otherwise(F.lit(OK))
     )
-    return staged.select(
+    return materialize(staged.select(
         "seq", "file", "line", "text", verdict.alias("verdict"), "target_table", "names", "tokens", *TRADE_COLUMNS
-    )
+    ))
 
 
 def judge_trade_csv(dump: DataFrame) -> DataFrame:
@@ -269,7 +274,7 @@ def judge_trade_csv(dump: DataFrame) -> DataFrame:
         .when(bad, F.lit(BAD_VALUE))
         .otherwise(F.lit(OK))
     )
-    return staged.select("seq", "file", "line", "text", verdict.alias("verdict"), "fields", *TRADE_COLUMNS)
+    return materialize(staged.select("seq", "file", "line", "text", verdict.alias("verdict"), "fields", *TRADE_COLUMNS))
 
 
 def accepted(judged: DataFrame) -> DataFrame:
