@@ -1,0 +1,113 @@
+"""Replaying a stored table as a stream in arrival (seq) order, and running queries.
+
+``stage_arrivals`` writes the table into a folder as consecutive seq-range
+slices, one commit per slice, so a file stream source reading one file per
+trigger sees the rows in arrival order. Each row is stamped with
+``_arrival_max``: the largest event time among rows that arrived before it,
+i.e. the event-time watermark in force when it arrived. Lateness rules of the
+form "left out if an earlier row has ts >= ..." are then exact per row,
+whatever the micro-batch boundaries. The last slice ends with a sentinel row
+far in the future, which advances the watermark past every real window so
+that they all close when the input ends (a file stream never ends by itself).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from windrose.operators.sequence import running_max_before
+from windrose.session import scratch_path
+
+SENTINEL_FLAG = "_sentinel"
+ARRIVAL_MAX = "_arrival_max"
+
+
+def stage_arrivals(
+    df: DataFrame,
+    name: str,
+    event_time: Column,
+    sentinel: dict,
+    slices: int = 4,
+    seq: str = "seq",
+) -> tuple[str, DataFrame]:
+    """Stage ``df`` (one row per seq) for replay; return the folder and its schema frame.
+
+    ``event_time`` is the expression whose running maximum is the arrival
+    watermark; ``sentinel`` gives column values for the closing row (its seq is
+    placed after every real row).
+    """
+    spark = df.sparkSession
+    folder = scratch_path(spark, f"{name}-input")
+    stamped = running_max_before(df.withColumn("_et", event_time), seq, "_et", ARRIVAL_MAX).drop("_et")
+    stamped = stamped.withColumn(SENTINEL_FLAG, F.lit(False))
+    bounds = df.agg(F.min(seq), F.max(seq)).first()
+    lo, hi = (bounds[0] or 0), (bounds[1] or 0)
+    step = max(1, (hi - lo + slices) // slices)
+    edges = list(range(lo, hi + 1, step)) + [hi + 1]
+    for a, b in zip(edges[:-1], edges[1:]):
+        part = stamped.where((F.col(seq) >= a) & (F.col(seq) < b))
+        part.coalesce(1).write.mode("append").parquet(folder)
+    closing = {c: None for c in df.columns}
+    closing.update(sentinel)
+    closing[seq] = hi + 1
+    row = spark.createDataFrame([closing], schema=df.schema)
+    sent = row.select(*df.columns, F.lit(None).cast(stamped.schema[ARRIVAL_MAX].dataType).alias(ARRIVAL_MAX), F.lit(True).alias(SENTINEL_FLAG))
+    sent.coalesce(1).write.mode("append").parquet(folder)
+    return folder, stamped
+
+
+def read_arrivals(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
+    """The staged folder as a stream, one slice per micro-batch, in commit order."""
+    return (
+        spark.readStream.schema(like.schema)
+        .option("maxFilesPerTrigger", 1)
+        .parquet(folder)
+    )
+
+
+def run_append(result: DataFrame, name: str, output_mode: str = "append") -> DataFrame:
+    """Run a streaming query to the end of its input into a Parquet sink; read the sink.
+
+    The file sink and the checkpoint folder together make the output exactly
+    once across restarts.
+    """
+    spark = result.sparkSession
+    folder = scratch_path(spark, name)
+    query = (
+        result.writeStream.format("parquet")
+        .option("path", f"{folder}/out")
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .outputMode(output_mode)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{folder}/out")
+
+
+def run_batches(
+    result: DataFrame,
+    name: str,
+    handle: Callable[[DataFrame, int, str], None],
+    output_mode: str = "update",
+    trigger: dict | None = None,
+) -> str:
+    """Run a streaming query with ``foreachBatch``; return the folder ``handle`` writes below.
+
+    ``handle(batch, batch_id, folder)`` must be idempotent per batch id, since a
+    restarted query replays the last unfinished batch.
+    """
+    spark = result.sparkSession
+    folder = scratch_path(spark, name)
+    query = (
+        result.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(lambda df, bid: handle(df, bid, folder))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    query.awaitTermination()
+    return folder
