@@ -295,3 +295,15 @@ SELECT marketcode, orderside, ordertype, timeinforce, matchedtype,
        CAST(sum(coalesce(quantity, 0)) AS DECIMAL(38,9)) AS qty
 FROM n GROUP BY b, marketcode, orderside, ordertype, timeinforce, matchedtype
 """
+
+EARLY_VISITOR_COUNTS_SQL = f"""
+WITH {_ARRIVALS_SQL.format(name='b', ts='ts', table='user_behavior')},
+v AS (
+  SELECT (floor(ts / 3600) + 1) * 3600 AS e,
+         list_reduce(list_prepend(0, list_transform(string_split(CAST(user_id AS VARCHAR), ''),
+                                                    lambda c: CAST(ascii(c) AS BIGINT))),
+                     lambda h, c: (h * 61 + c) % 536870912) AS bit_offset
+  FROM b WHERE behavior = 'pv' AND (am IS NULL OR (floor(ts / 3600) + 1) * 3600 > am)
+)
+SELECT make_timestamp(CAST(e AS BIGINT) * 1000000) AS window_end, count(DISTINCT bit_offset) AS uv FROM v GROUP BY e
+"""
