@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from windrose.sources.tables import read_table
 from windrose.streaming.replay import read_arrivals, run_append, stage_arrivals
 
-FAR_SECONDS = 32_503_680_000
+FAR_SECONDS = 7_258_118_400  # 2200-01-01
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, sentinel: dict, slices: int) -> DataFrame:

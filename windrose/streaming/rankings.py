@@ -69,7 +69,7 @@ def _page_count_updates(spark: SparkSession, data_dir: str, slices: int, size: s
     raw = read_table(spark, data_dir, "access_log").dropDuplicates(["seq"])
     parts = F.split(F.col("line"), " ", -1)
     parsed_ts = F.when(F.size(parts) >= 7, F.try_to_timestamp(F.get(parts, 3), F.lit(traffic_ops.ACCESS_TIME_FORMAT)))
-    sentinel_line = "0.0.0.0 - - 01/01/3000:00:00:00 +0000 GET /"
+    sentinel_line = "0.0.0.0 - - 01/01/2200:00:00:00 +0000 GET /"
     folder, like = stage_arrivals(raw, "access_log", parsed_ts, {"line": sentinel_line}, slices)
     lines = read_arrivals(spark, folder, like)
     parsed = _parse_with_arrival(lines)

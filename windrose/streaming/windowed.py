@@ -19,7 +19,7 @@ from windrose.operators.windows import sliding_window_ends, tumbling_end
 from windrose.sources.tables import read_table
 from windrose.streaming.replay import ARRIVAL_MAX, read_arrivals, run_append, stage_arrivals
 
-FAR_SECONDS = 32_503_680_000  # 3000-01-01, later than any real event
+FAR_SECONDS = 7_258_118_400  # 2200-01-01, later than any real event
 
 
 def _micros(d: str) -> str:
