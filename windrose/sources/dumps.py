@@ -180,17 +180,23 @@ def _preamble_ends(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_sql_dump(dump: DataFrame) -> DataFrame:
+def judge_sql_dump(dump: DataFrame, store: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Judge every line of the multi-row dumps (``trade_history_<n>.sql``).
 
     Output: seq, file, line (as stored), text (CR removed), status, tokens (raw
     literals in column order) and the 32 typed columns.
     """
     lines = dump.where(base_name("file").rlike(DUMP_FILE))
-    ends = _preamble_ends(lines)
-    judged = lines.join(ends, "file", "left").select(
-        "seq", "file", "line", without_cr("line").alias("text"), "_first_insert"
-    )
+    if dump.isStreaming:
+        # A stream cannot wait for a file's first INSERT line; preamble lines are
+        # comments and settings, which are no tuples and fall out as unrecognised.
+        judged = lines.select("seq", "file", "line", *keep, without_cr("line").alias("text"),
+                              F.lit(-1).cast("long").alias("_first_insert"))
+    else:
+        ends = _preamble_ends(lines)
+        judged = lines.join(ends, "file", "left").select(
+            "seq", "file", "line", *keep, without_cr("line").alias("text"), "_first_insert"
+        )
     text = F.col("text")
     is_tuple = text.rlike(_TUPLE_LINE)
     inner = F.regexp_extract(text, r"^[ \t]*\((.*)\)[,;]$", 1)
@@ -206,10 +212,11 @@ def judge_sql_dump(dump: DataFrame) -> DataFrame:
         .when((F.size("tokens") != len(TRADE_COLUMNS)) | bad, F.lit(BAD_VALUE))
         .otherwise(F.lit(OK))
     )
-    return materialize(judged.select("seq", "file", "line", "text", verdict.alias("verdict"), "tokens", *TRADE_COLUMNS))
+    out = judged.select("seq", "file", "line", *keep, "text", verdict.alias("verdict"), "tokens", *TRADE_COLUMNS)
+    return materialize(out) if store else out
 
 
-def judge_insert_lines(dump: DataFrame) -> DataFrame:
+def judge_insert_lines(dump: DataFrame, store: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Judge every line of the single-row INSERT files (``trade_history_inserts_<n>.sql``).
 
     Values are matched to columns by the names the line itself lists. Output:
@@ -217,7 +224,7 @@ def judge_insert_lines(dump: DataFrame) -> DataFrame:
     and the 32 typed columns.
     """
     lines = dump.where(base_name("file").rlike(INSERTS_FILE)).select(
-        "seq", "file", "line", without_cr("line").alias("text")
+        "seq", "file", "line", *keep, without_cr("line").alias("text")
     )
     text = F.col("text")
     ok_shape = text.rlike(_INSERT_LINE)
@@ -245,9 +252,10 @@ def judge_insert_lines(dump: DataFrame) -> DataFrame:
         .when((F.size("names") != n) | (F.size("_values") != n) | ~all_named | bad, F.lit(BAD_VALUE))
         .otherwise(F.lit(OK))
     )
-    return materialize(staged.select(
-        "seq", "file", "line", "text", verdict.alias("verdict"), "target_table", "names", "tokens", *TRADE_COLUMNS
-    ))
+    out = staged.select(
+        "seq", "file", "line", *keep, "text", verdict.alias("verdict"), "target_table", "names", "tokens", *TRADE_COLUMNS
+    )
+    return materialize(out) if store else out
 
 
 def judge_trade_csv(dump: DataFrame) -> DataFrame:
