@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from windrose.functions.timecols import utc_text
+
 
 def plain_decimal(c: Column) -> Column:
     """A decimal as plain text with no exponent and no trailing fractional zeros."""
@@ -28,5 +30,5 @@ def bare_or_null(c: Column) -> Column:
 
 
 def sql_timestamp_text(ts: Column) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss.0`` (whole seconds, in the session zone)."""
-    return F.concat(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit(".0"))
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss.0`` in UTC (whole seconds)."""
+    return F.concat(utc_text(ts, "yyyy-MM-dd HH:mm:ss"), F.lit(".0"))

@@ -53,9 +53,16 @@ def ts_micros(ts: Column | str) -> Column:
     return F.unix_micros(c)
 
 
-def floor_div(x: Column, n: int) -> Column:
-    """Floor division of a long column by a positive constant, exact for negatives."""
-    return (x - F.pmod(x, F.lit(n))).cast("long") / F.lit(n)
+def utc_text(ts: Column, fmt: str) -> Column:
+    """A timestamp written as UTC wall-clock text, whatever the session time zone."""
+    zone = F.current_timezone()
+    return F.date_format(F.to_utc_timestamp(ts, zone), fmt)
+
+
+def utc_date(epoch_seconds: Column, offset_seconds: int = 0) -> Column:
+    """The calendar date of an epoch-seconds time at a fixed UTC offset (no session zone)."""
+    days = F.floor((epoch_seconds + F.lit(offset_seconds)) / F.lit(86400)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def bucket_of(ts: Column | str, size_micros: int) -> Column:

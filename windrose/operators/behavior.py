@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrose.functions.bitmap import BITMAP_BITS, bitmap_offset
-from windrose.functions.timecols import bucket_end, bucket_of, duration_micros, epoch_to_ts
+from windrose.functions.timecols import bucket_end, bucket_of, duration_micros, epoch_to_ts, utc_text
 from windrose.operators.ranking import top_n
 from windrose.operators.sequence import number_within
 from windrose.operators.windows import sliding_counts, tumbling_counts
@@ -139,9 +139,7 @@ def top_report(ranked: DataFrame, item_col: str = "item_id") -> DataFrame:
     per_window = ranked.groupBy("window_end").agg(
         F.sort_array(F.collect_list(F.struct(F.col("rank"), line.alias("text")))).alias("_lines")
     )
-    shown_end = F.date_format(
-        F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND"), "yyyy-MM-dd HH:mm:ss.SSS"
-    )
+    shown_end = utc_text(F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND"), "yyyy-MM-dd HH:mm:ss.SSS")
     body = F.array_join(F.transform("_lines", lambda x: x["text"]), "\n")
     report = F.concat(
         F.lit("=" * 35 + "\n"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrose.functions.timecols import duration_micros
+from windrose.functions.timecols import duration_micros, utc_date
 from windrose.operators.behavior import filter_behavior
 from windrose.operators.ranking import top_n
 from windrose.operators.windows import sliding_counts
@@ -35,8 +35,7 @@ def marketing_totals(events: DataFrame, size: str = "1 hour", slide: str = "5 se
 
 def click_day(ts_seconds: str = "ts", offset: str = "8 hours") -> F.Column:
     """Calendar date of an epoch-seconds time in a fixed-offset zone (UTC+8 by default)."""
-    shift = duration_micros(offset) // 1_000_000
-    return F.to_date(F.timestamp_seconds(F.col(ts_seconds) + F.lit(shift)))
+    return utc_date(F.col(ts_seconds), duration_micros(offset) // 1_000_000)
 
 
 def _numbered_clicks(clicks: DataFrame, keep: int, offset: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; streaming and staged jobs need a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; streaming and staged jobs need a shared folder"
+            )
+        # A single-machine session has no shared folder to name: use a fresh local one.
+        root = tempfile.mkdtemp(prefix="windrose-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -48,7 +55,5 @@ def materialize(df: DataFrame) -> DataFrame:
     projections and the parse expressions are inlined into every filter.
     The reliable checkpoint also survives the loss of executors.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
