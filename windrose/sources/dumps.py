@@ -66,33 +66,6 @@ def _quotes(s: Column) -> Column:
     return F.length(s) - F.length(F.replace(s, F.lit("'"), F.lit("")))
 
 
-def split_outside_quotes(text: Column, delimiter: str, pattern: str) -> Column:
-    """Split ``text`` at ``delimiter`` (matched by the regex ``pattern``) where it lies
-    outside single-quoted SQL text.
-
-    The text is split at every delimiter, then pieces are glued back while the
-    text gathered so far holds an odd number of quotes ('' inside quotes adds
-    two and keeps the parity). Linear in the length, with no backtracking.
-    """
-    pieces = F.split(text, pattern, -1)
-    init = F.struct(
-        F.array().cast("array<string>").alias("out"), F.lit(None).cast("string").alias("cur")
-    )
-
-    def step(acc: Column, piece: Column) -> Column:
-        joined = F.when(acc["cur"].isNull(), piece).otherwise(F.concat(acc["cur"], F.lit(delimiter), piece))
-        closed = F.pmod(_quotes(joined), F.lit(2)) == 0
-        return F.struct(
-            F.when(closed, F.concat(acc["out"], F.array(joined))).otherwise(acc["out"]).alias("out"),
-            F.when(closed, F.lit(None).cast("string")).otherwise(joined).alias("cur"),
-        )
-
-    def finish(acc: Column) -> Column:
-        return F.when(acc["cur"].isNull(), acc["out"]).otherwise(F.concat(acc["out"], F.array(acc["cur"])))
-
-    return F.aggregate(pieces, init, step, finish)
-
-
 def split_tuples(body: Column, n_values: int) -> Column:
     """Tuple bodies of a multi-row VALUES list ``(a, ...), (b, ...)``, outer
     parentheses already removed.
@@ -109,7 +82,7 @@ def split_tuples(body: Column, n_values: int) -> Column:
 
     def step(acc: Column, piece: Column) -> Column:
         joined = F.when(acc["cur"].isNull(), piece).otherwise(F.concat(acc["cur"], F.lit(sep), piece))
-        closed = (F.pmod(_quotes(joined), F.lit(2)) == 0) & (F.size(split_outside_quotes(joined, ",", ",")) >= n_values)
+        closed = (F.pmod(_quotes(joined), F.lit(2)) == 0) & (F.size(split_sql_values(joined)) >= n_values)
         return F.struct(
             F.when(closed, F.concat(acc["out"], F.array(joined))).otherwise(acc["out"]).alias("out"),
             F.when(closed, F.lit(None).cast("string")).otherwise(joined).alias("cur"),
@@ -121,9 +94,15 @@ def split_tuples(body: Column, n_values: int) -> Column:
     return F.aggregate(pieces, init, step, finish)
 
 
+# A comma followed by an even number of single quotes lies outside quoted text
+# ('' inside quotes adds two quotes and keeps the parity). Possessive quantifiers
+# keep the look-ahead from backtracking; it is applied to one tuple at a time.
+_OUTSIDE_QUOTES_COMMA = ",(?=(?:[^']*+'[^']*+')*+[^']*+$)"
+
+
 def split_sql_values(inner: Column) -> Column:
-    """Values of a tuple body split at commas outside single quotes, trimmed."""
-    return F.transform(split_outside_quotes(inner, ",", ","), lambda v: F.trim(v, F.lit(" \t")))
+    """Values of one tuple body split at commas outside single quotes, trimmed."""
+    return F.transform(F.split(inner, _OUTSIDE_QUOTES_COMMA, -1), lambda v: F.trim(v, F.lit(" \t")))
 
 
 def sql_value(token: Column) -> Column:
