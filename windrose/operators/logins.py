@@ -1,6 +1,8 @@
 """Login risk: repeated failures per user, as ordered-window patterns.
 
-Rows of a user are taken in order of ``ts`` then ``seq``. A failure is a
+Rows of a user are taken in order of ``ts`` then ``seq``. Ordered lookups use
+the range-partitioned helpers of ``operators.sequence``, so a user with a very
+large share of all attempts is split over many tasks. A failure is a
 ``login_state`` of exactly 'fail'; anything else (including 'FAIL' and null)
 breaks a run of failures.
 """
@@ -9,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrose.operators.sequence import lag_within, running_sum_within
+
 PAIR_MESSAGE = "login fail 2 times in 2s"
 TRIPLE_MESSAGE = "login fail 3 times"
 
@@ -20,22 +24,15 @@ def is_failure(state: str = "login_state") -> Column:
     return F.coalesce(F.col(state) == F.lit("fail"), F.lit(False))
 
 
-def _user_order(key: str = "user_id") -> Window:
-    return Window.partitionBy(key).orderBy("ts", "seq")
-
-
 def login_fail_pairs(logins: DataFrame, within: int = 2) -> DataFrame:
     """Two adjacent failures at most ``within`` seconds apart (pairs overlap).
 
-    Output: user_id, first_ts, last_ts, msg.
+    Output: user_id, first_ts, last_ts, msg. The previous row of each user comes
+    from the skew-safe ``lag_within``, so one very active user is split over tasks.
     """
-    w = _user_order()
-    marked = logins.select(
-        "user_id",
-        "ts",
-        is_failure().alias("_f"),
-        F.lag("ts").over(w).alias("_pts"),
-        F.lag(is_failure()).over(w).alias("_pf"),
+    rows = logins.select("user_id", "ts", "seq", is_failure().alias("_f"))
+    marked = lag_within(rows, ["user_id"], ["ts", "seq"], ["ts", "_f"], 1).select(
+        "user_id", "ts", "_f", F.col("ts_lag1").alias("_pts"), F.col("_f_lag1").alias("_pf")
     )
     hits = marked.where(F.col("_f") & F.col("_pf") & (F.col("ts") - F.col("_pts") <= within))
     return hits.select(
@@ -61,15 +58,19 @@ def match_sequence(
     if steps is None:
         steps = [is_failure()] * 3
     k = len(steps)
-    w = Window.partitionBy(key).orderBy(*order)
     cols = [F.col(key), *[F.col(c) for c in order if c != key]]
     for i, cond in enumerate(steps):
         cols.append(F.coalesce(cond, F.lit(False)).alias(f"_s{i}"))
     base = events.select(*cols)
     # At the row of the last step, look back k-1 rows for the earlier steps.
-    looks = [F.lag(f"_s{i}", k - 1 - i).over(w).alias(f"_m{i}") for i in range(k)]
-    times = [F.lag("ts", k - 1 - i).over(w).alias(f"_t{i}") for i in range(k)]
-    marked = base.select(key, *looks, *times)
+    lagged = lag_within(base, [key], list(order), ["ts", *[f"_s{i}" for i in range(k - 1)]], k - 1) if k > 1 else base
+
+    def back(c: str, n: int) -> F.Column:
+        return F.col(c) if n == 0 else F.col(f"{c}_lag{n}")
+
+    looks = [back(f"_s{i}", k - 1 - i).alias(f"_m{i}") for i in range(k)]
+    times = [back("ts", k - 1 - i).alias(f"_t{i}") for i in range(k)]
+    marked = lagged.select(key, *looks, *times)
     ok = F.lit(True)
     for i in range(k):
         ok = ok & F.coalesce(F.col(f"_m{i}"), F.lit(False))
@@ -104,14 +105,10 @@ def login_fail_bursts(logins: DataFrame, n: int = 2, within: int = 2) -> DataFra
     and bounded), with the run's breaking row deciding whether its last period
     was cancelled. Output: user_id, first_ts, last_ts, cnt, msg.
     """
-    w = _user_order().rowsBetween(Window.unboundedPreceding, 0)
-    runs = logins.select(
-        "user_id",
-        "ts",
-        "seq",
-        is_failure().alias("_f"),
-        F.sum(F.when(is_failure(), 0).otherwise(1)).over(w).alias("_run"),
+    marked = logins.select(
+        "user_id", "ts", "seq", is_failure().alias("_f"), F.when(is_failure(), 0).otherwise(1).alias("_brk")
     )
+    runs = running_sum_within(marked, ["user_id"], ["ts", "seq"], "_brk", "_run")
     fails = runs.where("_f").groupBy("user_id", "_run").agg(
         F.sort_array(F.collect_list(F.struct("ts", "seq"))).alias("_rows")
     )

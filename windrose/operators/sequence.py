@@ -161,3 +161,67 @@ def fill_forward(
     carry = pieces.select(_PID, *group, F.last("_plast", ignorenulls=True).over(wp).alias("_carry"))
     joined = local.join(carry, [_PID, *group], "left")
     return joined.select(*df.columns, F.coalesce("_local_fill", "_carry").alias(out))
+
+
+def lag_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    cols: Sequence[str],
+    depth: int,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``<c>_lag<i>`` for i in 1..depth: the value of ``c`` i rows earlier within
+    the group in ``order`` (null when there is no such row).
+
+    Equivalent to ``lag(c, i).over(Window.partitionBy(group).orderBy(order))``,
+    but a group holding a large share of the rows is split over range partitions:
+    each piece lags locally, and its first rows take the last ``depth`` rows of
+    the pieces before it from a table of at most ``depth`` rows per piece.
+    """
+    ranged = _ranged(df, group, order, partitions)
+    w = Window.partitionBy(_PID, *group).orderBy(_LOCAL)
+    local = ranged.select(
+        "*",
+        F.row_number().over(w).alias("_r"),
+        *[F.lag(c, i).over(w).alias(f"_l_{c}_{i}") for c in cols for i in range(1, depth + 1)],
+    )
+    tail_w = Window.partitionBy(_PID, *group).orderBy(F.desc(_LOCAL))
+    tails = (
+        ranged.select(_PID, *group, _LOCAL, *cols, F.row_number().over(tail_w).alias("_t"))
+        .where(F.col("_t") <= depth)
+        .groupBy(_PID, *group)
+        .agg(F.sort_array(F.collect_list(F.struct(_LOCAL, *cols))).alias("_tail"))
+    )
+    # Each earlier piece holds at least one row, so the last ``depth`` pieces suffice.
+    wp = Window.partitionBy(*group).orderBy(_PID).rowsBetween(-depth, -1)
+    carry = tails.select(_PID, *group, F.flatten(F.collect_list("_tail").over(wp)).alias("_carry"))
+    joined = local.join(carry, [_PID, *group], "left")
+    out = []
+    for c in cols:
+        for i in range(1, depth + 1):
+            from_carry = F.try_element_at(F.col("_carry"), (F.col("_r") - F.lit(i) - 1).cast("int"))[c]
+            out.append(
+                F.when(F.col("_r") > i, F.col(f"_l_{c}_{i}")).otherwise(from_carry).alias(f"{c}_lag{i}")
+            )
+    return joined.select(*df.columns, *out)
+
+
+def running_sum_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    value: str,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the group's rows up to and including this
+    one in ``order``, split over range partitions like ``number_within``."""
+    ranged = _ranged(df, group, order, partitions)
+    w = Window.partitionBy(_PID, *group).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", F.sum(value).over(w).alias("_local_sum"))
+    pieces = ranged.groupBy(_PID, *group).agg(F.sum(value).alias("_piece"))
+    wp = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(_PID, *group, F.coalesce(F.sum("_piece").over(wp), F.lit(0)).alias("_before"))
+    joined = local.join(pieces, [_PID, *group], "inner")
+    return joined.select(*df.columns, (F.col("_local_sum") + F.col("_before")).alias(out))
