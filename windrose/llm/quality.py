@@ -24,11 +24,13 @@ from windrose.llm.words import REMEMBERED, in_parts
 #: Hash buckets that features share.
 BUCKETS = 1 << 18
 #: Rated documents that the model is fitted on at most.
-TRAINING_ROWS = 12_000
-EPOCHS, BATCH, RATE = 12, 64, 0.5
+TRAINING_ROWS = 20_000
+EPOCHS, BATCH, RATE = 20, 64, 1.0
+#: Pull that a feature must exert, as a share of the rated documents, to get a weight.
+SPARSITY = 1 / 75
 #: Standard deviations by which a feature's documents must reach a grade more or less often
 #: than others for it to be used; weaker features describe single documents.
-LEAST_DEVIATIONS = 5.0
+LEAST_DEVIATIONS = 4.0
 
 _PLAIN = bytes(c for c in range(256) if chr(c).isalnum() and c < 128 or c >= 128)
 _SIGNS = bytes(c for c in range(256) if c not in _PLAIN)
@@ -106,7 +108,7 @@ def _telling(rows: list[np.ndarray], reached: np.ndarray) -> np.ndarray:
     return found
 
 
-def fit_grades(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, sparsity: float = 20.0) -> GradeModel:
+def fit_grades(rows: list[np.ndarray], grades: np.ndarray, n_grades: int) -> GradeModel:
     """Fit the model by follow-the-regularised-leader steps, which leave most weights at zero."""
     reached = grades[:, None] > np.arange(n_grades - 1)
     telling = _telling(rows, reached)
@@ -135,7 +137,7 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, sparsi
             sums[touched] += slope - rate * weights[touched]
             squares[touched] = grown
             total = sums[touched]
-            weights[touched] = -np.sign(total) * np.maximum(np.abs(total) - sparsity, 0) / ((1 + np.sqrt(grown)) / RATE)
+            weights[touched] = -np.sign(total) * np.maximum(np.abs(total) - SPARSITY * len(rows), 0) / ((1 + np.sqrt(grown)) / RATE)
             steps += (move := -errors.sum(axis=0)) ** 2
             thresholds = np.sort(thresholds - 0.1 * move / np.sqrt(steps))
     return GradeModel(weights, thresholds)
