@@ -6,6 +6,11 @@ site, one hot shard, the whole table for a global sort), these helpers range
 partition the rows on ``(group, order)`` instead, so a hot group is split
 across many tasks, and then stitch the pieces together with a small table
 holding one row per (partition, group) pair.
+
+The ranges come from a sample, and partitions may be merged at run time, so a
+second run of the same partitioning can cut elsewhere. The rows are therefore
+stored once with the number of their piece and their place in it, and both the
+rows and the table of pieces are read from there.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrose.session import materialize
+
 _PID = "_pid"
 _LOCAL = "_local"
 
@@ -33,13 +40,25 @@ def _ranged(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
     # monotonically_increasing_id is (partition << 33) + position within the
     # partition; after the sort the position is the local order.
     mid = F.monotonically_increasing_id()
-    return ranged.select(
-        "*",
-        F.spark_partition_id().alias(_PID),
-        (mid - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_LOCAL),
+    return materialize(
+        ranged.select(
+            "*",
+            F.spark_partition_id().alias(_PID),
+            (mid - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_LOCAL),
+        )
     )
 
 
+def _join_pieces(rows: DataFrame, pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each row with the other columns of its piece; a null group is a group like any other."""
+    keys = [_PID, *group]
+    named = pieces.withColumnsRenamed({k: f"_piece_{k}" for k in keys})
+    same = F.col(_PID) == F.col(f"_piece_{_PID}")
+    for g in group:
+        same &= F.col(g).eqNullSafe(F.col(f"_piece_{g}"))
+    return rows.join(named, same, "left")
+
+
 def number_within(
     df: DataFrame,
     group: Sequence[str],
@@ -60,7 +79,7 @@ def number_within(
     pieces = pieces.select(
         _PID, *group, "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
     )
-    joined = ranged.join(pieces, on=[_PID, *group], how="inner")
+    joined = _join_pieces(ranged, pieces, group)
     return joined.select(
         *df.columns,
         (F.col(_LOCAL) - F.col("_first") + F.col("_before") + 1).alias(out),
@@ -151,15 +170,12 @@ def fill_forward(
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     local = ranged.select("*", F.last(value, ignorenulls=True).over(w).alias("_local_fill"))
-    last = (
-        ranged.where(F.col(value).isNotNull())
-        .groupBy(_PID, *group)
-        .agg(F.max_by(F.col(value), F.col(_LOCAL)).alias("_plast"))
-    )
-    pieces = ranged.select(_PID, *group).distinct().join(last, [_PID, *group], "left")
+    # max_by passes over rows whose order is null, here those without a value.
+    filled = F.when(F.col(value).isNotNull(), F.col(_LOCAL))
+    pieces = ranged.groupBy(_PID, *group).agg(F.max_by(F.col(value), filled).alias("_plast"))
     wp = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carry = pieces.select(_PID, *group, F.last("_plast", ignorenulls=True).over(wp).alias("_carry"))
-    joined = local.join(carry, [_PID, *group], "left")
+    joined = _join_pieces(local, carry, group)
     return joined.select(*df.columns, F.coalesce("_local_fill", "_carry").alias(out))
 
 
@@ -196,7 +212,7 @@ def lag_within(
     # Each earlier piece holds at least one row, so the last ``depth`` pieces suffice.
     wp = Window.partitionBy(*group).orderBy(_PID).rowsBetween(-depth, -1)
     carry = tails.select(_PID, *group, F.flatten(F.collect_list("_tail").over(wp)).alias("_carry"))
-    joined = local.join(carry, [_PID, *group], "left")
+    joined = _join_pieces(local, carry, group)
     out = []
     for c in cols:
         for i in range(1, depth + 1):
@@ -223,5 +239,5 @@ def running_sum_within(
     pieces = ranged.groupBy(_PID, *group).agg(F.sum(value).alias("_piece"))
     wp = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.select(_PID, *group, F.coalesce(F.sum("_piece").over(wp), F.lit(0)).alias("_before"))
-    joined = local.join(pieces, [_PID, *group], "inner")
+    joined = _join_pieces(local, pieces, group)
     return joined.select(*df.columns, (F.col("_local_sum") + F.col("_before")).alias(out))
