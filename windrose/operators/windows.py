@@ -4,8 +4,9 @@ Windows are half-open ``[start, end)`` and aligned to the epoch; a window
 that holds no row produces nothing.
 
 Sliding windows are counted with *panes*: rows are first counted per
-slide-sized pane (a partial hash aggregate before the shuffle), and only the
-pane counts are fanned out to the ``size / slide`` windows that contain them.
+slide-sized pane (a partial hash aggregate before the shuffle). Each pane count
+then enters a running sum where its first window ends and leaves it after its
+last one, and the sums are written out for every window end between two changes.
 Native ``window(ts, size, slide)`` would instead copy every raw row once per
 window it belongs to (720 copies for 1 h sliding by 5 s).
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrose.functions.timecols import bucket_end, bucket_of, bucket_start, duration_micros
@@ -39,11 +40,6 @@ def tumbling_counts(
     return agg.select(*cols, count_col)
 
 
-def pane_windows(pane: Column, panes_per_window: int) -> Column:
-    """For a row in pane ``p``, the panes at which its sliding windows end: p+1 .. p+k."""
-    return F.explode(F.sequence(pane + 1, pane + F.lit(panes_per_window)))
-
-
 def sliding_counts(
     df: DataFrame,
     size: str,
@@ -64,8 +60,26 @@ def sliding_counts(
     panes = df.groupBy(*keys, bucket_of(ts, slide_us).alias("_pane")).agg(
         F.count(F.lit(1)).alias("_c")
     )
-    fanned = panes.select(*keys, pane_windows(F.col("_pane"), k).alias("_end_pane"), "_c")
-    counted = fanned.groupBy(*keys, "_end_pane").agg(F.sum("_c").alias(count_col))
+    # Window ends are cut into blocks of k, so that a running sum covers 2k panes at most
+    # however long the log is. A pane counts towards k ends in a row: the rest of the block
+    # in which the first of them lies, and the beginning of the next block.
+    first, c = F.col("_pane") + 1, F.col("_c")
+    block = F.floor(first / k).cast("long")
+    change = lambda b, at, n: F.struct(b.alias("_block"), at.alias("_at"), n.alias("_n"))
+    following = (block + 1) * k
+    changes = F.when(first == block * k, F.array(change(block, first, c))).otherwise(
+        F.array(change(block, first, c), change(block + 1, following, c), change(block + 1, first + k, -c))
+    )
+    steps = panes.select(*keys, F.inline(changes)).groupBy(*keys, "_block", "_at").agg(F.sum("_n").alias("_n"))
+    in_order = Window.partitionBy(*keys, "_block").orderBy("_at")
+    steps = steps.select(
+        *keys, "_at",
+        F.sum("_n").over(in_order).alias(count_col),
+        F.coalesce(F.lead("_at").over(in_order), (F.col("_block") + 1) * k).alias("_next"),
+    )
+    counted = steps.where(F.col(count_col) > 0).select(
+        *keys, F.explode(F.sequence("_at", F.col("_next") - 1)).alias("_end_pane"), count_col
+    )
     return counted.select(
         *keys,
         F.timestamp_micros(F.col("_end_pane") * F.lit(slide_us)).alias("window_end"),
@@ -83,18 +97,6 @@ def sliding_window_ends(ts: Column | str, size: str, slide: str) -> Column:
     )
 
 
-def last_window_end(ts: Column | str, size: str, slide: str) -> Column:
-    """End of the last sliding window holding ``ts``: floor(ts / slide) * slide + size."""
-    size_us, slide_us = duration_micros(size), duration_micros(slide)
-    p = bucket_of(ts, slide_us)
-    return F.timestamp_micros(p * F.lit(slide_us) + F.lit(size_us))
-
-
 def tumbling_end(ts: Column | str, size: str) -> Column:
     size_us = duration_micros(size)
     return bucket_end(bucket_of(ts, size_us), size_us)
-
-
-def tumbling_start(ts: Column | str, size: str) -> Column:
-    size_us = duration_micros(size)
-    return bucket_start(bucket_of(ts, size_us), size_us)
