@@ -68,7 +68,7 @@ RANK_SCHEMA = "window_end timestamp, rank int, url string, cnt bigint"
 def _page_count_updates(spark: SparkSession, data_dir: str, slices: int, size: str, slide: str, allowed: str) -> DataFrame:
     raw = read_table(spark, data_dir, "access_log").dropDuplicates(["seq"])
     parts = F.split(F.col("line"), " ", -1)
-    parsed_ts = F.when(F.size(parts) >= 7, F.try_to_timestamp(F.get(parts, 3), F.lit(traffic_ops.ACCESS_TIME_FORMAT)))
+    parsed_ts = F.when(F.size(parts) >= 7, traffic_ops.access_time(F.get(parts, 3)))
     sentinel_line = "0.0.0.0 - - 01/01/2200:00:00:00 +0000 GET /"
     folder, like = stage_arrivals(raw, "access_log", parsed_ts, {"line": sentinel_line}, slices)
     lines = read_arrivals(spark, folder, like)
@@ -84,7 +84,7 @@ def _page_count_updates(spark: SparkSession, data_dir: str, slices: int, size: s
 
 def _parse_with_arrival(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), " ", -1)
-    ts = F.try_to_timestamp(F.get(parts, 3), F.lit(traffic_ops.ACCESS_TIME_FORMAT))
+    ts = traffic_ops.access_time(F.get(parts, 3))
     return lines.select(
         "seq", F.get(parts, 5).alias("method"), F.get(parts, 6).alias("url"), ts.alias("ts"), ARRIVAL_MAX,
         F.size(parts).alias("_n"),

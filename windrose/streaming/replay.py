@@ -1,8 +1,8 @@
 """Replaying a stored table as a stream in arrival (seq) order, and running queries.
 
 ``stage_arrivals`` writes the table into a folder as consecutive seq-range
-slices, one commit per slice, so a file stream source reading one file per
-trigger sees the rows in arrival order. Each row is stamped with
+slices, each by many tasks in one commit, so a file stream source reading one
+slice per trigger sees the rows in arrival order. Each row is stamped with
 ``_arrival_max``: the largest event time among rows that arrived before it,
 i.e. the event-time watermark in force when it arrived. Lateness rules of the
 form "left out if an earlier row has ts >= ..." are then exact per row,
@@ -32,6 +32,7 @@ def stage_arrivals(
     sentinel: dict,
     slices: int = 4,
     seq: str = "seq",
+    rows_per_file: int = 500_000,
 ) -> tuple[str, DataFrame]:
     """Stage ``df`` (one row per seq) for replay; return the folder and its schema frame.
 
@@ -46,24 +47,40 @@ def stage_arrivals(
     bounds = df.agg(F.min(seq), F.max(seq)).first()
     lo, hi = (bounds[0] or 0), (bounds[1] or 0)
     step = max(1, (hi - lo + slices) // slices)
-    edges = list(range(lo, hi + 1, step)) + [hi + 1]
-    for a, b in zip(edges[:-1], edges[1:]):
-        part = stamped.where((F.col(seq) >= a) & (F.col(seq) < b))
-        part.coalesce(1).write.mode("append").parquet(folder)
+    files = _files_per_slice(df, seq, lo, step, rows_per_file)
+    for a in range(lo, hi + 1, step):
+        part = stamped.where((F.col(seq) >= a) & (F.col(seq) < a + step))
+        part.repartitionById(files, F.pmod(F.col(seq), F.lit(files)).cast("int")).write.mode("append").parquet(folder)
     closing = {c: None for c in df.columns}
     closing.update(sentinel)
     closing[seq] = hi + 1
     row = spark.createDataFrame([closing], schema=df.schema)
     sent = row.select(*df.columns, F.lit(None).cast(stamped.schema[ARRIVAL_MAX].dataType).alias(ARRIVAL_MAX), F.lit(True).alias(SENTINEL_FLAG))
     sent.coalesce(1).write.mode("append").parquet(folder)
-    return folder, stamped
+    return folder, stamped.withMetadata(ARRIVAL_MAX, {"files": files})
+
+
+def _files_per_slice(df: DataFrame, seq: str, lo: int, step: int, rows_per_file: int) -> int:
+    """The number of files that every slice is written as, each by a task of its own.
+
+    A micro-batch takes this many files, so each slice must have exactly as many;
+    where gaps in ``seq`` would leave one of them empty, a slice is a single file.
+    """
+    slice_of = F.floor((F.col(seq) - lo) / step).alias("_slice")
+    counts = df.groupBy(slice_of).agg(F.count(F.lit(1)).alias("n"))
+    sizes = [r.n for r in counts.collect()]  # one row per slice
+    files = max([1, *(-(-n // rows_per_file) for n in sizes)])
+    if files == 1:
+        return 1
+    present = df.select(slice_of, F.pmod(F.col(seq), F.lit(files)).alias("_file")).distinct().count()
+    return files if present == files * len(sizes) else 1
 
 
 def read_arrivals(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
     """The staged folder as a stream, one slice per micro-batch, in commit order."""
     return (
         spark.readStream.schema(like.schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", like.schema[ARRIVAL_MAX].metadata.get("files", 1))
         .parquet(folder)
     )
 

@@ -141,7 +141,8 @@ def _trade_stream(spark: SparkSession, data_dir: str, delay_ms: int, slices: int
     return (
         kept.select("*", end.alias("window_end"))
         .where(F.col(ARRIVAL_MAX).isNull() | ~late)
-        .withWatermark("window_end", _micros("1 hour"))
+        # An hour from a row to its window's end, and the disorder that the rule above allows.
+        .withWatermark("window_end", f"{3_600_000 + delay_ms} milliseconds")
     )
 
 
