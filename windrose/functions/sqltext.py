@@ -10,7 +10,10 @@ from windrose.functions.timecols import utc_text
 
 def plain_decimal(c: Column) -> Column:
     """A decimal as plain text with no exponent and no trailing fractional zeros."""
-    s = c.cast("string")
+    # Outside ANSI mode, small values are cast to text with an exponent.
+    digits = F.trim(F.to_char(F.abs(c).cast("decimal(38,19)"), F.lit(f"{'9' * 18}0D{'9' * 19}")))
+    digits = F.concat(F.when(c < 0, "-").otherwise(""), digits)
+    s = F.when(c.cast("string").contains("E"), digits).otherwise(c.cast("string"))
     stripped = F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return F.when(s.contains("."), stripped).otherwise(s)
 

@@ -193,9 +193,9 @@ def json_schema_for(df: DataFrame, time_cols: Sequence[str] = ("dt", "window_end
 
 
 def encode_json(stats: DataFrame, time_cols: Sequence[str] = ("dt", "window_end")) -> DataFrame:
-    """Each row as one JSON object; timestamps become epoch milliseconds. Adds ``json``."""
+    """Each row as one JSON object with a member per column; timestamps become epoch milliseconds. Adds ``json``."""
     fields = [F.unix_millis(c).alias(c) if c in time_cols else F.col(c) for c in stats.columns]
-    return stats.select("*", F.to_json(F.struct(*fields)).alias("json"))
+    return stats.select("*", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
 
 
 def decode_json(

@@ -15,6 +15,12 @@ ACCESS_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 STATIC_SUFFIXES = (".css", ".js", ".png", ".ico")
 
 
+def access_time(text: F.Column) -> F.Column:
+    """The time of a log line, or null if it is not one."""
+    # The zone is part of the text that is parsed, so the session's does not matter.
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{ACCESS_TIME_FORMAT} Z"))
+
+
 def _access_fields(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), " ", -1)
     return lines.select(
@@ -23,7 +29,7 @@ def _access_fields(lines: DataFrame) -> DataFrame:
         F.size(parts).alias("_n"),
         F.get(parts, 0).alias("ip"),
         F.get(parts, 1).alias("user_id"),
-        F.try_to_timestamp(F.get(parts, 3), F.lit(ACCESS_TIME_FORMAT)).alias("ts"),
+        access_time(F.get(parts, 3)).alias("ts"),
         F.get(parts, 5).alias("method"),
         F.get(parts, 6).alias("url"),
     )

@@ -90,6 +90,16 @@ def filter_transfer_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return mig.filter_transfer_dump(_dump(spark, data_dir))
 
 
+def transfer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee rows dropped from the account transfer dumps, and rows in all."""
+    return mig.transfer_totals(_dump(spark, data_dir))
+
+
+def transfer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the account transfer dumps that are not recognised."""
+    return mig.transfer_rejects(_dump(spark, data_dir))
+
+
 def count_shard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of shard 92 before the migration cutoff in single-row INSERT files."""
     return mig.count_shard_rows(_judged_inserts(spark, data_dir))

@@ -136,6 +136,9 @@ def _typed(dtype: T.DataType, text: Column) -> Column:
         return text
     if isinstance(dtype, T.BooleanType):
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
+    if isinstance(dtype, T.TimestampType):
+        # Times without an offset are in UTC, whatever the session's zone.
+        text = F.when(text.rlike(r"([+-]\d\d:\d\d|Z)$"), text).otherwise(F.concat(text, F.lit("+00:00")))
     return text.try_cast(dtype)
 
 
