@@ -19,10 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrose.llm.words import REMEMBERED, in_parts
+from windrose.llm.words import in_parts
 
 #: Hash buckets that features share.
 BUCKETS = 1 << 18
+#: Words whose features a task remembers before it starts afresh, which bounds its memory.
+REMEMBERED = 400_000
 #: Rated documents that the model is fitted on at most.
 TRAINING_ROWS = 20_000
 EPOCHS, BATCH, RATE = 20, 64, 1.0
