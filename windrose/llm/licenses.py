@@ -65,14 +65,16 @@ EQUIVALENT = {
 
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines and punctuation, with one spelling and single spaces."""
-    # A copyright line names a year, a sign or a holder; a clause about copyright goes on in lower case.
-    text = F.regexp_replace(text, r"(?im)^[\s/*#;-]*(?:copyright\b[ \t]*(?:\(c\)|©|[0-9]{4})|\(c\)[ \t]*[0-9]{4}|©)[^\n]*$", "")
-    text = F.regexp_replace(text, r"(?im)^[\s/*#;-]*all rights reserved[ \t.]*$", "")
-    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    text = F.lower(text)
+    has = lambda t, words: reduce(lambda a, b: a | b, [t.contains(w) for w in words])
+    # A copyright line names a year, a sign or a holder; a clause about copyright just goes on.
+    # The patterns are tried only on texts that hold one of their words.
+    notice = r"(?m)^[\s/*#;-]*(?:copyright\b[ \t]*(?:\(c\)|©|[0-9]{4})|\(c\)[ \t]*[0-9]{4}|©|all rights reserved[ \t.]*$)[^\n]*$"
+    marked = has(text, ["copyright", "(c)", "©", "all rights reserved"])
+    text = F.when(marked, F.regexp_replace(text, notice, "")).otherwise(text)
+    words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     spelled = lambda t, pair: F.regexp_replace(t, rf"\b{pair[0]}\b", pair[1])
-    # The spellings are tried only on texts that hold one of them.
-    hit = words.rlike(rf"\b(?:{'|'.join(EQUIVALENT)})\b")
-    return F.when(hit, reduce(spelled, EQUIVALENT.items(), words)).otherwise(words)
+    return F.when(has(words, EQUIVALENT), reduce(spelled, EQUIVALENT.items(), words)).otherwise(words)
 
 
 def digest(text: Column) -> Column:
