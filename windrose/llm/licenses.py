@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,18 +64,22 @@ EQUIVALENT = {
 }
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed a single time, however often it is used."""
+    return F.element_at(F.transform(F.array(value), lambda v: use(v)), 1)
+
+
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines and punctuation, with one spelling and single spaces."""
-    text = F.lower(text)
     has = lambda t, words: reduce(lambda a, b: a | b, [t.contains(w) for w in words])
     # A copyright line names a year, a sign or a holder; a clause about copyright just goes on.
-    # The patterns are tried only on texts that hold one of their words.
     notice = r"(?m)^[\s/*#;-]*(?:copyright\b[ \t]*(?:\(c\)|©|[0-9]{4})|\(c\)[ \t]*[0-9]{4}|©|all rights reserved[ \t.]*$)[^\n]*$"
-    marked = has(text, ["copyright", "(c)", "©", "all rights reserved"])
-    text = F.when(marked, F.regexp_replace(text, notice, "")).otherwise(text)
-    words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    signs = ["copyright", "(c)", "©", "all rights reserved"]
     spelled = lambda t, pair: F.regexp_replace(t, rf"\b{pair[0]}\b", pair[1])
-    return F.when(has(words, EQUIVALENT), reduce(spelled, EQUIVALENT.items(), words)).otherwise(words)
+    # The patterns are tried only on texts that hold one of their words.
+    text = _once(F.lower(text), lambda t: F.when(has(t, signs), F.regexp_replace(t, notice, "")).otherwise(t))
+    words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return _once(words, lambda t: F.when(has(t, EQUIVALENT), reduce(spelled, EQUIVALENT.items(), t)).otherwise(t))
 
 
 def digest(text: Column) -> Column:
@@ -97,7 +102,8 @@ def find_licenses(texts: DataFrame, known: DataFrame, text_column: str = "text")
     rows are each returned.
     """
     kept = [c for c in texts.columns if c not in ("license", "digest")]
-    found = texts.select(*kept, digest(F.col(text_column)).alias("digest"))
+    # Never null, or the join would first filter on the digest and so compute it twice.
+    found = texts.select(*kept, F.coalesce(digest(F.col(text_column)), F.lit("")).alias("digest"))
     return found.join(F.broadcast(known.select("digest", "license")), "digest").select(*kept, "license", "digest")
 
 
