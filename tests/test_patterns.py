@@ -75,6 +75,14 @@ def test_login_fail_bursts_matches_brute_force(spark):
     assert got, "the random rows should raise some warnings"
 
 
+def test_many_failures_in_one_second_are_one_burst(spark):
+    rows = [(1, "fail", 50)] * 500 + [(1, "fail", 53), (1, "fail", 55), (1, "success", 56)]
+    # A success within the period cancels it, also for attempts without a user.
+    rows += [(None, "fail", 1), (None, "fail", 1), (None, "success", 2)]
+    got = sorted((int(r.first_ts.timestamp()), r.cnt) for r in logins.login_fail_bursts(_logins(spark, rows)).collect())
+    assert got == [(50, 500), (53, 2)]
+
+
 ORDER = "seq long, order_id long, event_type string, tx_id string, ts long"
 
 

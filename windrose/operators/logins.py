@@ -100,22 +100,23 @@ def login_fail_bursts(logins: DataFrame, n: int = 2, within: int = 2) -> DataFra
     A failure with no open period opens one; a non-failure inside the period
     cancels it; at the end of the period ``n`` or more failures give a warning.
 
-    A non-failure row always leaves no period open, so runs of failures between
-    non-failures are independent. Each run is folded on its own (a run is short
-    and bounded), with the run's breaking row deciding whether its last period
-    was cancelled. Output: user_id, first_ts, last_ts, cnt, msg.
+    A non-failure row, or a pause longer than a period, leaves no period open, so
+    the runs of failures between them are independent. Failures are first counted
+    per second, so a run takes one value for each second that it lasts, however
+    many attempts are made. Output: user_id, first_ts, last_ts, cnt, msg.
     """
-    marked = logins.select(
-        "user_id", "ts", "seq", is_failure().alias("_f"), F.when(is_failure(), 0).otherwise(1).alias("_brk")
-    )
+    rows = logins.select("user_id", "ts", "seq", is_failure().alias("_f"))
+    rows = lag_within(rows, ["user_id"], ["ts", "seq"], ["ts"], 1)
+    paused = F.coalesce(F.col("ts") - F.col("ts_lag1") > within, F.lit(False))
+    marked = rows.select("user_id", "ts", "seq", "_f", (~F.col("_f") | paused).cast("int").alias("_brk"))
     runs = running_sum_within(marked, ["user_id"], ["ts", "seq"], "_brk", "_run")
-    fails = runs.where("_f").groupBy("user_id", "_run").agg(
-        F.sort_array(F.collect_list(F.struct("ts", "seq"))).alias("_rows")
-    )
-    breaks = runs.where(~F.col("_f")).select(
-        "user_id", (F.col("_run") - 1).alias("_run"), F.col("ts").alias("_break_ts")
-    )
-    folded = fails.join(breaks, ["user_id", "_run"], "left")
+    # The row that breaks a run already counts for the next one.
+    run = F.col("_run") - F.when(F.col("_f"), 0).otherwise(1)
+    seconds = runs.groupBy("user_id", run.alias("_run"), "_f", "ts").agg(F.count(F.lit(1)).alias("n"))
+    folded = seconds.groupBy("user_id", "_run").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_f"), F.struct("ts", "n")))).alias("_rows"),
+        F.min(F.when(~F.col("_f"), F.col("ts"))).alias("_break_ts"),
+    ).where(F.size("_rows") > 0)
     init = F.struct(
         F.array().cast("array<struct<first:bigint,last:bigint,cnt:bigint>>").alias("out"),
         F.lit(None).cast("bigint").alias("open"),
@@ -134,7 +135,7 @@ def login_fail_bursts(logins: DataFrame, n: int = 2, within: int = 2) -> DataFra
             out.alias("out"),
             F.when(in_span, acc["open"]).otherwise(t).alias("open"),
             t.alias("last"),
-            F.when(in_span, acc["cnt"] + 1).otherwise(F.lit(1).cast("bigint")).alias("cnt"),
+            (F.when(in_span, acc["cnt"]).otherwise(F.lit(0)) + row["n"]).alias("cnt"),
         )
 
     def finish(acc: Column) -> Column:
