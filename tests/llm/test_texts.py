@@ -192,3 +192,18 @@ def test_shared_passages_are_found_with_their_ends(spark):
     assert {f for f in found if f[0] != 10} == {(2, 0, 60, 1), (3, 33, 93, 1), (6, 20, 168, 5)}
     assert any(f[0] == 10 and f[3] == 9 for f in found)
     assert passages.shared_passages(df.limit(0)).count() == 0
+
+
+def test_passages_with_regular_changes_are_found(spark):
+    rng = random.Random(9)
+    new = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    rows, expected = [], set()
+    for i in range(240):
+        every, length = 5 + i % 6, (60, 100, 200)[i % 3]
+        passage = new(length)
+        changed = [f"x{w}" if k % every == every // 2 else w for k, w in enumerate(passage)]
+        rows += [(i, " ".join(new(40) + passage + new(40))), (1000 + i, " ".join(new(30) + changed + new(30)))]
+        expected.add((1000 + i, i))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == expected
+    assert all(30 <= r.start_word <= 35 for r in found) and len(found) == len(expected)
