@@ -207,3 +207,15 @@ def test_passages_with_regular_changes_are_found(spark):
     found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.source_id) for r in found} == expected
     assert all(30 <= r.start_word <= 35 for r in found) and len(found) == len(expected)
+
+
+def test_passages_of_long_words_are_found_whole(spark):
+    rng = random.Random(10)
+    new = lambda n: [f"{rng.randrange(10**9)}" + "ก" * 60 for _ in range(n)]
+    rows, expected = [], set()
+    for i in range(40):
+        passage = new(55)
+        rows += [(i, " ".join(new(40) + passage + new(40))), (100 + i, " ".join(new(i) + passage + new(30)))]
+        expected.add((100 + i, i, i + 55, i))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start_word, r.end_word, r.source_id) for r in found} == expected
