@@ -9,6 +9,7 @@ import os
 import random
 import re
 import zlib
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -194,6 +195,19 @@ def test_shared_passages_are_found_with_their_ends(spark):
     assert passages.shared_passages(df.limit(0)).count() == 0
 
 
+def test_complete_licences_are_found(spark):
+    text = lambda name: files("windrose.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause"]
+    texts = [text(name) for name in names] + [text("Apache-2.0").partition("   END OF TERMS")[0]]
+    # The holder is made up for the test.
+    bsd = "BSD 3-Clause License\n\nCopyright (c) 2020, Jane Doe\n" + text("BSD-3-Clause").partition("\n")[2]
+    bsd = bsd.replace("the University", "the copyright holder").replace("REGENTS AND", "COPYRIGHT HOLDERS AND")
+    texts.append(bsd.replace("REGENTS OR", "COPYRIGHT HOLDER OR"))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.scan_licenses(df, licenses.known_digests(spark)).where("line = 0").collect()
+    assert {r.doc_id: r.license for r in found} == dict(enumerate([*names, "Apache-2.0", "BSD-3-Clause"]))
+
+
 def test_passages_with_regular_changes_are_found(spark):
     rng = random.Random(9)
     new = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]

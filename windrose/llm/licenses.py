@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,42 @@ SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RE
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
+
+
+def _stored() -> list[tuple[str, str]]:
+    """The complete texts in ``license_texts``, also without the advice that follows their terms."""
+    found = []
+    for file in sorted(files("windrose.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        found.append((name, text))
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        if end:
+            found += [(name, terms + end), (name, terms)]
+    return found
+
+
+def _bsd(text: str) -> list[tuple[str, str]]:
+    """The BSD licence as any holder words it, with three and two clauses, numbered or not, with and without title."""
+    for theirs, anyones in [
+        ("name of the University", "name of the copyright holder"),
+        ("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND"),
+        ("THE REGENTS OR", "THE COPYRIGHT HOLDER OR"),
+    ]:
+        text = text.replace(theirs, anyones)
+    third, disclaimer = text.index("3. Neither"), text.index("THIS SOFTWARE IS")
+    found = []
+    for name, title, body in [
+        ("BSD-3-Clause", "BSD 3-Clause License\n", text),
+        ("BSD-2-Clause", "BSD 2-Clause License\n", text[:third] + text[disclaimer:]),
+    ]:
+        for worded in (body, body.replace("HOLDER OR", "OWNER OR")):
+            for listed in (worded, re.sub(r"(?m)^[123]\. ", "* ", worded)):
+                found += [(name, listed), (name, title + listed)]
+    return found
+
+
+_STORED = _stored()
+
 #: Licence name and text. Notices of one sentence stand beside the full texts.
 KNOWN_LICENSES = [
     ("MIT", _MIT),
@@ -43,6 +81,8 @@ KNOWN_LICENSES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    *_STORED,
+    *_bsd(dict(_STORED)["BSD-3-Clause"]),
 ]
 
 # Spellings that licence comparisons treat as equal, most after punctuation is gone.
