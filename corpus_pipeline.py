@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens."""
-    return packing.pack_documents(docs, jobs.tokenizer_path())
+    """Pack the documents into sequences of 2048 tokens, with the token ids."""
+    return packing.pack_documents(docs, jobs.tokenizer_path(), with_ids=True)
 
 
 STAGES = [

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from windrose.llm import licenses, mixing, packing, passages, personal_data, quality
 
 
@@ -208,6 +209,12 @@ def test_complete_licences_are_found(spark):
     assert {r.doc_id: r.license for r in found} == dict(enumerate([*names, "Apache-2.0", "BSD-3-Clause"]))
 
 
+def test_the_pipeline_stores_token_ids(spark):
+    df = spark.createDataFrame([(1, "some words to pack"), (2, "and more")], "doc_id long, text string")
+    pieces = corpus_pipeline.pack(spark, df, "").collect()
+    assert pieces and all(len(r.ids) > 0 for r in pieces)
+
+
 def test_passages_with_regular_changes_are_found(spark):
     rng = random.Random(9)
     new = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
