@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from windrose.llm.components import connected_components
@@ -95,3 +96,18 @@ def test_vector_links_match_comparing_all_pairs(spark, kind):
     found = sorted(near_vectors(df).collect())
     assert [r.component_id for r in found] == [expected[i] for i in range(len(data))]
     assert [r.n_links for r in found] == links
+
+
+def test_pairs_within_a_common_topic_are_found(spark):
+    rng = np.random.default_rng(6)
+    directions = lambda n: (x := rng.normal(size=(n, 256))) / np.linalg.norm(x, axis=1, keepdims=True)
+    # A third of the vectors have a cosine of 0.8 with each other, and 400 pairs of them one of 0.91.
+    topic, own = directions(1), directions(6000)
+    own[400:800] = 0.55 * own[:400] + (1 - 0.55**2) ** 0.5 * own[400:800]
+    vectors = np.concatenate([0.8**0.5 * topic + 0.2**0.5 * own, directions(12000)])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = brute_components(range(6000), np.argwhere(np.triu(unit[:6000] @ unit[:6000].T >= 0.9, 1)).tolist())
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.array(list(vectors))})
+    found = {r.vec_id: r.component_id for r in near_vectors(spark.createDataFrame(table)).where("vec_id < 6000").collect()}
+    assert sum(expected[i] != i for i in expected) > 350
+    assert found == expected
