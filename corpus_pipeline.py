@@ -19,9 +19,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Documents without an id belong to no group and stay. Of rows that are the same in
+    every column, one stays.
+    """
+    named = docs.where("doc_id is not null")
+    kept = near_duplicates(named).where("kept").select("doc_id").distinct()
+    named = named.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return named.distinct().union(docs.where("doc_id is null").distinct())
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

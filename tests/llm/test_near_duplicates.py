@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from windrose.llm.components import connected_components
 from windrose.llm.near_duplicates import near_duplicates
 from windrose.llm.near_vectors import near_vectors
@@ -111,3 +112,10 @@ def test_pairs_within_a_common_topic_are_found(spark):
     found = {r.vec_id: r.component_id for r in near_vectors(spark.createDataFrame(table)).where("vec_id < 6000").collect()}
     assert sum(expected[i] != i for i in expected) > 350
     assert found == expected
+
+
+def test_documents_without_an_id_and_repeated_rows(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (1, text("a")), (2, text("a")), (3, text("b")), (None, text("c")), (None, text("c")), (None, text("d"))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, text("c")), (0, text("d")), (1, text("a")), (3, text("b"))]
