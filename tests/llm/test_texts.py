@@ -141,7 +141,6 @@ def test_grades_hold_on_unseen_documents(spark):
 def test_packed_pieces_make_up_the_documents(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rng = random.Random(6)
     parts = ["one", " two", "\n", "  ", " \n", "\t", "é", "привет", " 日本", "don't", "12", "!", ". ", " ", "😀", "<|endoftext|>", " x" * 50]
     texts = ["".join(rng.choices(parts, k=rng.randrange(200))) for _ in range(300)] + [None, "", " ", "a" * 40_000]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrose.llm import archives, licenses, mixing, packing, passages, personal_data, quality
+from windrose.llm import archives, full_sequences, licenses, mixing, packing, passages, personal_data, quality
 from windrose.llm.near_duplicates import near_duplicates
 from windrose.llm.near_vectors import near_vectors
 from windrose.llm.top_products import top_products
@@ -90,6 +90,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path())
 
 
+def fully_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in as few sequences of 2048 tokens as are found, only long ones cut."""
+    return full_sequences.pack_fully(_table(spark, data_dir, "documents"), tokenizer_path())
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85 per cent or more."""
     return near_duplicates(_table(spark, data_dir, "documents"), percent=85)

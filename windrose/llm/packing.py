@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections import deque
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
-from pyspark import SparkFiles, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from windrose.llm.tokens import encoder
 from windrose.llm.words import in_parts
 
 #: What a cut costs, in tokens of padding that one would accept to avoid it.
@@ -26,67 +22,6 @@ SENTENCE_CUT, WORD_CUT = 4, 64
 LONG_SENTENCE = 256
 #: Tokens that a task packs at a time.
 CHUNK = 1 << 20
-#: Words whose ids a task remembers from its latest texts, and as many again from before.
-REMEMBERED = 400_000
-
-# A space that joins other white space into one token.
-_JOINED_SPACE = re.compile(r" (?:\s|\Z)|\s ")
-# How byte-level vocabularies of this family split a text before merging bytes.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Scripts up to here mean the same to both libraries whatever their Unicode version.
-_LATIN_END = "\u024f"
-
-
-def _byte_letters() -> dict[str, int]:
-    """The letter that a byte-level vocabulary writes for each byte."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-class _Encoder(dict):
-    """Token ids of a text, as little-endian 32-bit numbers.
-
-    The vocabulary never joins a word to what stands before its leading space, so
-    each word is encoded once and remembered. Latin words are merged by tiktoken from
-    the same vocabulary, several times as fast; all else goes to tokenizers.
-    """
-
-    def __init__(self, model: str):
-        super().__init__()
-        self.before: dict[str, bytes] = {}
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
-        letters, special = _byte_letters(), self.tokenizer.get_added_tokens_decoder()
-        strings = {i: bytes(map(letters.__getitem__, s)) for s, i in self.tokenizer.get_vocab().items() if i not in special}
-        self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_sentence[[i for i, s in strings.items() if s.endswith((b".", b"!", b"?", b"\n"))]] = True
-        ranks = {s: i for i, s in strings.items()}
-        self.latin = tiktoken.Encoding("latin", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def plain(self, text: str) -> bytes:
-        if text.isascii() or max(text) <= _LATIN_END:
-            return array("I", self.latin(text)).tobytes()
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.before = dict(self)
-            self.clear()
-        ids = self[word] = self.before.get(word) or self.plain(" " + word)
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        if _JOINED_SPACE.search(text):
-            return np.frombuffer(self.plain(text), "<u4")
-        first, *words = text.split(" ")
-        return np.frombuffer(self.plain(first) + b"".join(map(self.__getitem__, words)), "<u4")
-
-
-@cache
-def _encoder(name: str) -> _Encoder:
-    with open(SparkFiles.get(name), encoding="utf-8") as file:
-        return _Encoder(file.read())
 
 
 def cut_points(ids: np.ndarray, documents: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +92,7 @@ def pack_documents(
     def pieces(doc_ids: list[int], encoded: list[np.ndarray], first_sequence: int) -> tuple[list[list], int]:
         ids = np.concatenate(encoded)
         ends = np.cumsum([len(e) for e in encoded])
-        cuts = best_cuts(*cut_points(ids, ends, _encoder(name).ends_sentence), length)
+        cuts = best_cuts(*cut_points(ids, ends, encoder(name).ends_sentence), length)
         edges = np.union1d(cuts, ends)
         starts = np.concatenate([[0], edges[:-1]]).astype(np.int64) if edges[0] else edges[:-1]
         stops = edges[edges > 0]
@@ -182,7 +117,7 @@ def pack_documents(
     names = [part.split()[0] for part in schema.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(name), np.array([end_id], "<u4")
+        vocabulary, end = encoder(name), np.array([end_id], "<u4")
         sequence = TaskContext.get().partitionId() << 32
         waiting, encoded, tokens = [], [], 0
 
@@ -195,7 +130,7 @@ def pack_documents(
         for ids, texts in in_parts(batches):
             for doc_id, text in zip(ids, texts):
                 waiting.append(doc_id)
-                encoded.append(np.concatenate([encoder.encode(text or ""), end]))
+                encoded.append(np.concatenate([vocabulary.encode(text or ""), end]))
                 tokens += len(encoded[-1])
                 if tokens >= CHUNK:
                     yield batch()
