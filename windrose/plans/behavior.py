@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrose.operators import behavior as ops
-from windrose.sources.tables import read_table
+from windrose.operators import visits
+from windrose.sources.tables import read_events, read_table
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,24 @@ def hot_items_sql(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     )
 
 
+def shop_visits(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Visits of each user, cut where more than half an hour passes without an event."""
+    return visits.shop_visits(read_events(spark, data_dir, "user_behavior"), gap)
+
+
+SHOP_VISITS_SQL = """
+WITH l AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w > 1800, true) AS f FROM (SELECT DISTINCT * FROM user_behavior)
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)
+),
+v AS (SELECT *, sum(f::INT) OVER (PARTITION BY user_id ORDER BY ts, seq) AS v FROM l)
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS start_ts, make_timestamp(max(ts) * 1000000) AS end_ts, count(*) AS events,
+       count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'cart') AS carts,
+       count(*) FILTER (behavior = 'buy') AS purchases, count(DISTINCT item_id) FILTER (behavior = 'pv') AS items
+FROM v GROUP BY user_id, v
+"""
+
+
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per item in every 1 h window sliding by 5 min."""
     return ops.item_view_counts(_views(spark, data_dir))

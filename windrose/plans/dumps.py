@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.operators import dump_migration as mig
-from windrose.operators import trades
+from windrose.operators import shard_migration, trades
+from windrose.session import scratch_path
 from windrose.sources import dumps
 from windrose.sources.tables import TRADE_COLUMNS, read_table
 
@@ -126,6 +127,20 @@ def migration_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return mig.round_trip_check(source, emitted)
 
 
+def migrate_trades(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Move all exported trades into account shards, below ``path`` if it is given.
+
+    ``path/shards`` has the INSERT statements, in a folder per shard, and
+    ``path/quarantine`` the lines and rows that could not be moved, with a reason.
+    """
+    path = path or scratch_path(spark, "migrated-trades")
+    judged = [_judged_dump(spark, data_dir), _judged_inserts(spark, data_dir), _judged_csv(spark, data_dir)]
+    rejected = [dumps.quarantine(j) for j in judged]
+    rejected[0].unionByName(rejected[1]).unionByName(rejected[2]).write.parquet(f"{path}/quarantine")
+    rows = [dumps.trade_rows(j) for j in judged]
+    return shard_migration.migrate_trades(rows[0].unionByName(rows[1]).unionByName(rows[2]), f"{path}/shards")
+
+
 def _dump_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     judged_d = _judged_dump(spark, data_dir)
     judged_i = _judged_inserts(spark, data_dir)

@@ -29,6 +29,11 @@ def export_stat_inserts(spark: SparkSession, data_dir: str, path: str) -> None:
     write_lines(trades.render_stat_inserts(spark, data_dir), path, "statement", by=["level"])
 
 
+def export_candles(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Price candles, a table per length."""
+    route(trades.trade_candles(spark, data_dir), path, "candle")
+
+
 def export_market_codes(spark: SparkSession, data_dir: str, path: str) -> None:
     """Market codes in a folder per class."""
     write_lines(trades.split_by_market_class(spark, data_dir), path, "market_code", by=["bucket"])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrose.functions.timecols import epoch_to_ts
 from windrose.operators import marketing as ops
-from windrose.sources.tables import read_events
+from windrose.operators import visits
+from windrose.sources.tables import read_events, read_table
 
 
 def _marketing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,31 @@ def province_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.province_clicks(_clicks(spark, data_dir))
 
 
+def install_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who clicked, downloaded, installed and uninstalled the app, per channel and day."""
+    # Rows that arrived twice change no earliest time.
+    return visits.install_funnel(read_table(spark, data_dir, "marketing_events"))
+
+
+INSTALL_FUNNEL_SQL = """
+WITH c AS (SELECT channel, user_id, min(ts) AS c FROM marketing_events WHERE behavior = 'CLICK' GROUP BY ALL),
+d AS (
+  SELECT c.*, (SELECT min(ts) FROM marketing_events m WHERE m.behavior = 'DOWNLOAD' AND m.user_id = c.user_id
+               AND m.channel IS NOT DISTINCT FROM c.channel AND m.ts >= c.c) AS d FROM c
+),
+i AS (
+  SELECT d.*, (SELECT min(ts) FROM marketing_events m WHERE m.behavior = 'INSTALL' AND m.user_id = d.user_id
+               AND m.channel IS NOT DISTINCT FROM d.channel AND m.ts >= d.d) AS i FROM d
+),
+u AS (
+  SELECT i.*, (SELECT min(ts) FROM marketing_events m WHERE m.behavior = 'UNINSTALL' AND m.user_id = i.user_id
+               AND m.channel IS NOT DISTINCT FROM i.channel AND m.ts >= i.i) AS u FROM i
+)
+SELECT channel, CAST(make_timestamp(c * 1000) AS DATE) AS day, count(c) AS clicked, count(d) AS downloaded,
+       count(i) AS installed, count(u) AS uninstalled
+FROM u GROUP BY ALL
+"""
+
 _MARKETING_SQL = """
 kept AS (
   SELECT DISTINCT seq, user_id, behavior, channel, ts FROM marketing_events

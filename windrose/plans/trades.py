@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.functions import markets
-from windrose.operators import migration, trades
+from windrose.operators import candles, migration, trades
 from windrose.sources.tables import read_table
 
 
@@ -45,6 +45,28 @@ def trade_notional(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.trade_notional(_trades(spark, data_dir))
 
 
+def trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and close prices of every market, for 14 candle lengths."""
+    return candles.trade_candles(_trades(spark, data_dir))
+
+
+TRADE_CANDLES_SQL = """
+WITH t AS (
+  SELECT * FROM trade_history WHERE matchedtype = 'TAKER' AND price IS NOT NULL AND marketcode <> ''
+  QUALIFY row_number() OVER (PARTITION BY orderid, matchedid ORDER BY seq DESC) = 1
+),
+l(candle, minutes) AS (
+  VALUES ('1m', 1), ('3m', 3), ('5m', 5), ('10m', 10), ('15m', 15), ('30m', 30), ('1h', 60), ('2h', 120), ('4h', 240),
+         ('6h', 360), ('12h', 720), ('24h', 1440), ('1d', 1440), ('1w', 10080)
+)
+SELECT candle, marketcode, make_timestamp(CAST(floor(ordertimestamp / (minutes * 60000)) AS BIGINT) * minutes * 60000000) AS dt,
+       arg_min(price, (ordertimestamp, matchedid, orderid)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ordertimestamp, matchedid, orderid)) AS close, CAST(sum(coalesce(quantity, 0)) AS DECIMAL(38,9)) AS quantity,
+       count(*) AS trades
+FROM t CROSS JOIN l GROUP BY candle, marketcode, dt
+"""
+
+
 def trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly volume and quantity per market key."""
     return trades.trade_stats(_trades(spark, data_dir))

@@ -32,6 +32,7 @@ OK = "ok"
 UNRECOGNISED = "unrecognised line"
 BAD_VALUE = "bad value"
 NO_ACCOUNT = "no account"
+NO_MARKET = "no market code"
 
 # Column order of the 36-field CSV export (layout B): legs move up to
 # positions 14 and 15, and four trailing test columns are discarded.
@@ -153,32 +154,25 @@ def with_typed_trade(df: DataFrame, texts: str = "_texts") -> DataFrame:
     return typed.select("*", bad.alias("_bad"))
 
 
-def _preamble_ends(lines: DataFrame) -> DataFrame:
+def preamble_ends(lines: DataFrame) -> DataFrame:
     """Per file, the seq of its first INSERT line (a small table: one row per file)."""
     return (
-        lines.where(F.col("line").startswith("INSERT INTO"))
+        lines.where(base_name("file").rlike(DUMP_FILE) & F.col("line").startswith("INSERT INTO"))
         .groupBy("file")
         .agg(F.min("seq").alias("_first_insert"))
     )
 
 
-def judge_sql_dump(dump: DataFrame, store: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+def judge_sql_dump(dump: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """Judge every line of the multi-row dumps (``trade_history_<n>.sql``).
 
+    ``ends`` says where the preambles end, if ``dump`` is only a part of the files.
     Output: seq, file, line (as stored), text (CR removed), status, tokens (raw
     literals in column order) and the 32 typed columns.
     """
     lines = dump.where(base_name("file").rlike(DUMP_FILE))
-    if dump.isStreaming:
-        # A stream cannot wait for a file's first INSERT line; preamble lines are
-        # comments and settings, which are no tuples and fall out as unrecognised.
-        judged = lines.select("seq", "file", "line", *keep, without_cr("line").alias("text"),
-                              F.lit(-1).cast("long").alias("_first_insert"))
-    else:
-        ends = _preamble_ends(lines)
-        judged = lines.join(ends, "file", "left").select(
-            "seq", "file", "line", *keep, without_cr("line").alias("text"), "_first_insert"
-        )
+    ends = preamble_ends(dump) if ends is None else ends
+    judged = lines.join(ends, "file", "left").select("seq", "file", "line", without_cr("line").alias("text"), "_first_insert")
     text = F.col("text")
     is_tuple = text.rlike(_TUPLE_LINE)
     inner = F.regexp_extract(text, r"^[ \t]*\((.*)\)[,;]$", 1)
@@ -194,11 +188,10 @@ def judge_sql_dump(dump: DataFrame, store: bool = True, keep: tuple[str, ...] =
         .when((F.size("tokens") != len(TRADE_COLUMNS)) | bad, F.lit(BAD_VALUE))
         .otherwise(F.lit(OK))
     )
-    out = judged.select("seq", "file", "line", *keep, "text", verdict.alias("verdict"), "tokens", *TRADE_COLUMNS)
-    return materialize(out) if store else out
+    return materialize(judged.select("seq", "file", "line", "text", verdict.alias("verdict"), "tokens", *TRADE_COLUMNS))
 
 
-def judge_insert_lines(dump: DataFrame, store: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+def judge_insert_lines(dump: DataFrame) -> DataFrame:
     """Judge every line of the single-row INSERT files (``trade_history_inserts_<n>.sql``).
 
     Values are matched to columns by the names the line itself lists. Output:
@@ -206,7 +199,7 @@ def judge_insert_lines(dump: DataFrame, store: bool = True, keep: tuple[str, ...
     and the 32 typed columns.
     """
     lines = dump.where(base_name("file").rlike(INSERTS_FILE)).select(
-        "seq", "file", "line", *keep, without_cr("line").alias("text")
+        "seq", "file", "line", without_cr("line").alias("text")
     )
     text = F.col("text")
     ok_shape = text.rlike(_INSERT_LINE)
@@ -234,10 +227,9 @@ def judge_insert_lines(dump: DataFrame, store: bool = True, keep: tuple[str, ...
         .when((F.size("names") != n) | (F.size("_values") != n) | ~all_named | bad, F.lit(BAD_VALUE))
         .otherwise(F.lit(OK))
     )
-    out = staged.select(
-        "seq", "file", "line", *keep, "text", verdict.alias("verdict"), "target_table", "names", "tokens", *TRADE_COLUMNS
+    return materialize(
+        staged.select("seq", "file", "line", "text", verdict.alias("verdict"), "target_table", "names", "tokens", *TRADE_COLUMNS)
     )
-    return materialize(out) if store else out
 
 
 def judge_trade_csv(dump: DataFrame) -> DataFrame:

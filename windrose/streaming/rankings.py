@@ -1,187 +1,59 @@
-"""Streams whose results are revised while windows are open: hot pages with late
-corrections, the live top-n table, and early visitor counts.
-
-These run in update mode: each micro-batch delivers the groups whose counts
-changed, and ``foreachBatch`` folds them into a small maintained table written
-as one version per batch id (rewriting the same version if a batch is
-replayed after a restart, so every batch applies exactly once).
-"""
+"""Rankings of pages that stay open for corrections, and a table that is always current."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrose.functions.bitmap import bitmap_offset
-from windrose.functions.timecols import duration_micros
-from windrose.operators import traffic as traffic_ops
+from windrose.operators import traffic
 from windrose.operators.ranking import top_n
-from windrose.operators.windows import sliding_window_ends, tumbling_end
+from windrose.session import scratch_path
 from windrose.sources.tables import read_table
-from windrose.streaming.replay import ARRIVAL_MAX, read_arrivals, run_batches, stage_arrivals
-from windrose.streaming.windowed import FAR_SECONDS, _micros, on_time_ends
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _previous(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
-    older = [v for v in _versions(spark, folder) if v < batch_id]
-    if not older:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/v={older[-1]}")
-
-
-def latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    vs = _versions(spark, folder)
-    if not vs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/v={vs[-1]}")
-
-
-def _stored(batch: DataFrame, path: str) -> DataFrame:
-    """Keep a micro-batch's updates as a table (the batch's own input, kept for
-    audit and replay) and continue from the stored copy."""
-    batch.write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.schema(batch.schema).parquet(path)
-
-
-def _real():
-    """Leaves out the windows of the closing sentinel row."""
-    return F.col("window_end") < F.timestamp_seconds(F.lit(FAR_SECONDS))
-
-
-RANK_SCHEMA = "window_end timestamp, rank int, url string, cnt bigint"
-
-
-def _page_count_updates(spark: SparkSession, data_dir: str, slices: int, size: str, slide: str, allowed: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "access_log").dropDuplicates(["seq"])
-    parts = F.split(F.col("line"), " ", -1)
-    parsed_ts = F.when(F.size(parts) >= 7, traffic_ops.access_time(F.get(parts, 3)))
-    sentinel_line = "0.0.0.0 - - 01/01/2200:00:00:00 +0000 GET /"
-    folder, like = stage_arrivals(raw, "access_log", parsed_ts, {"line": sentinel_line}, slices)
-    lines = read_arrivals(spark, folder, like)
-    parsed = _parse_with_arrival(lines)
-    pages = traffic_ops.filter_page_requests(parsed)
-    fanned = pages.select(
-        "url", F.explode(on_time_ends(sliding_window_ends("ts", size, slide), extra=allowed)).alias("window_end")
-    )
-    # Windows stay open for the allowed lateness after their end.
-    delay = f"{duration_micros(size) + duration_micros(allowed)} microseconds"
-    return fanned.withWatermark("window_end", delay).groupBy("window_end", "url").agg(F.count(F.lit(1)).alias("cnt"))
-
-
-def _parse_with_arrival(lines: DataFrame) -> DataFrame:
-    parts = F.split(F.col("line"), " ", -1)
-    ts = traffic_ops.access_time(F.get(parts, 3))
-    return lines.select(
-        "seq", F.get(parts, 5).alias("method"), F.get(parts, 6).alias("url"), ts.alias("ts"), ARRIVAL_MAX,
-        F.size(parts).alias("_n"),
-    ).where((F.col("_n") >= 7) & F.col("ts").isNotNull())
-
-
-def _rank_handler(n: int):
-    def handle(batch: DataFrame, batch_id: int, folder: str) -> None:
-        spark = batch.sparkSession
-        batch = _stored(batch, f"{folder}/updates/batch={batch_id}")
-        prev = _previous(spark, f"{folder}/rank", batch_id, RANK_SCHEMA)
-        touched = batch.select("window_end").distinct()
-        candidates = (
-            prev.join(touched, "window_end", "left_semi").select("window_end", "url", "cnt")
-            .unionByName(batch.select("window_end", "url", "cnt"))
-            .groupBy("window_end", "url").agg(F.max("cnt").alias("cnt"))
-        )
-        # Counts only grow, so the old top n plus the changed urls hold the new top n.
-        new_top = top_n(candidates, ["window_end"], [F.desc("cnt"), F.asc("url")], n).select(
-            "window_end", "rank", "url", "cnt"
-        )
-        kept = prev.join(touched, "window_end", "left_anti")
-        new_top.write.mode("overwrite").parquet(f"{folder}/emitted/batch={batch_id}")
-        kept.unionByName(new_top).write.mode("overwrite").parquet(f"{folder}/rank/v={batch_id}")
-
-    return handle
-
-
-def _run_hot_pages(spark: SparkSession, data_dir: str, n: int, slices: int, trigger: dict | None) -> str:
-    updates = _page_count_updates(spark, data_dir, slices, "10 minutes", "5 seconds", "61 seconds")
-    return run_batches(updates, "stream-hot-pages", _rank_handler(n), "update", trigger)
-
-
-def stream_hot_pages(spark: SparkSession, data_dir: str, n: int = 3, slices: int = 4, trigger: dict | None = None) -> DataFrame:
-    """Top three pages per sliding window, re-ranked as late requests arrive.
-
-    Every batch emits the corrected rankings of the windows it touched; the
-    result is each window's last correction.
+from windrose.streaming.steps import TIME, SteppedStream, Step, emitted, replay
+from windrose.streaming.totals import WindowTotals
+
+RANKING = "window_end timestamp, rank int, url string, cnt long"
+LATE = ("seq", "ip", "user_id", "ts", "method", "url")
+
+
+def hot_pages(n: int = 3) -> SteppedStream:
+    """The ``n`` most requested pages per ten minutes sliding by 5 s, from raw log lines.
+
+    A window stays open for 61 s after its end. After each step, the rankings of all open
+    windows are given out anew (``open``), and those that closed a last time (``closed``).
+    Requests that are later go to the output ``late``.
     """
-    folder = _run_hot_pages(spark, data_dir, n, slices, trigger)
-    emitted = spark.read.schema(RANK_SCHEMA + ", batch int").parquet(f"{folder}/emitted").where(_real())
-    last = emitted.groupBy("window_end").agg(F.max("batch").alias("batch"))
-    return emitted.join(last, ["window_end", "batch"]).select("window_end", "rank", "url", "cnt")
+    best = lambda t: top_n(t, ["window_end"], [F.desc("cnt"), F.asc("url")], n).select("window_end", "rank", "url", "cnt")
+    totals = WindowTotals("10 minutes", "5 seconds", keys=("url",), allowed="61 seconds", closed=best, early=True, late=LATE)
+    parse = lambda lines, step: traffic.parse_access_log(lines).withColumn(TIME, F.unix_micros("ts"))
+    return SteppedStream(parse, lambda rows, step: totals.add(traffic.filter_page_requests(rows), step))
 
 
-def live_top_n(spark: SparkSession, data_dir: str, n: int = 3, slices: int = 4, trigger: dict | None = None) -> DataFrame:
-    """The maintained ranking table of hot pages after all input."""
-    folder = _run_hot_pages(spark, data_dir, n, slices, trigger)
-    return latest(spark, f"{folder}/rank", RANK_SCHEMA).where(_real())
-
-
-TOTALS_SCHEMA = "window_end timestamp, uv bigint, high_seq bigint"
-
-
-def _visitor_handler(batch: DataFrame, batch_id: int, folder: str) -> None:
-    spark = batch.sparkSession
-    batch = _stored(batch, f"{folder}/updates/batch={batch_id}")
-    prev = _previous(spark, f"{folder}/totals", batch_id, TOTALS_SCHEMA)
-    high = prev.agg(F.max("high_seq")).first()[0]
-    high = -1 if high is None else high
-    # A (window, offset) group is new in this batch if its first view arrived after
-    # everything seen before: the replay delivers seqs in increasing order.
-    fresh = batch.where(F.col("first_seq") > high).groupBy("window_end").agg(
-        F.count(F.lit(1)).alias("_new"), F.max("first_seq").alias("_hs")
-    )
-    merged = prev.join(fresh, "window_end", "full_outer").select(
-        "window_end",
-        (F.coalesce("uv", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("uv"),
-        F.greatest(F.coalesce("high_seq", F.lit(-1)), F.coalesce("_hs", F.lit(-1))).alias("high_seq"),
-    )
-    merged.write.mode("overwrite").parquet(f"{folder}/totals/v={batch_id}")
-    # The emission of this trigger: updated counts of the windows that changed.
-    merged.join(fresh.select("window_end"), "window_end", "left_semi").select("window_end", "uv").write.mode(
-        "overwrite"
-    ).parquet(f"{folder}/emitted/batch={batch_id}")
-
-
-def early_visitor_counts(spark: SparkSession, data_dir: str, slices: int = 4, trigger: dict | None = None) -> DataFrame:
-    """Hourly bitmap visitor counts, emitted on every trigger while the hour is open.
-
-    Distinct (hour, offset) pairs are kept in Spark's state store; each trigger
-    adds the pairs first seen in it to a table of one running total per hour.
-    The result is the last emission per hour.
+def current_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking table as the last step left it.
+
+    A window's rows are replaced for as long as it is open, so a page that was pushed out
+    is gone. Closed windows are not written again.
     """
-    raw = read_table(spark, data_dir, "user_behavior").dropDuplicates(["seq"])
-    folder, like = stage_arrivals(raw, "user_behavior", F.timestamp_seconds("ts"),
-                                  {"ts": FAR_SECONDS, "behavior": "pv", "item_id": -1, "user_id": -1}, slices)
-    s = read_arrivals(spark, folder, like)
-    views = s.where(F.col("behavior") == "pv").withColumn("ts", F.timestamp_seconds("ts"))
-    end = tumbling_end("ts", "1 hour")
-    kept = views.select("seq", bitmap_offset("user_id").alias("offset"), end.alias("window_end"), ARRIVAL_MAX).where(
-        F.col(ARRIVAL_MAX).isNull() | (F.col("window_end") > F.col(ARRIVAL_MAX))
-    )
-    pairs = kept.withWatermark("window_end", _micros("1 hour")).groupBy("window_end", "offset").agg(
-        F.min("seq").alias("first_seq")
-    )
-    out = run_batches(pairs, "early-visitor-counts", _visitor_handler, "update", trigger)
-    emitted = spark.read.schema("window_end timestamp, uv bigint, batch int").parquet(f"{out}/emitted")
-    last = emitted.groupBy("window_end").agg(F.max("batch").alias("batch"))
-    return emitted.join(last, ["window_end", "batch"]).where(_real()).select("window_end", "uv")
+    steps = emitted(spark, folder, "open", RANKING)
+    last = spark.read.schema("seq long, step long").parquet(f"{folder}/kept/progress").agg(F.max("step")).first()[0]
+    closed = emitted(spark, folder, "closed", RANKING).where(F.col("step") <= last)
+    return closed.unionByName(steps.where(F.col("step") == last)).drop("step")
+
+
+def _replayed_pages(spark: SparkSession, data_dir: str, n: int, slices: int, finish: bool) -> str:
+    folder, job = scratch_path(spark, "stream-hot-pages"), hot_pages(n)
+    job.run(replay(spark, data_dir, "access_log", f"{folder}/input", slices), folder)
+    if finish:
+        job.finish(read_table(spark, data_dir, "access_log"), folder)
+    return folder
+
+
+def stream_hot_pages(spark: SparkSession, data_dir: str, n: int = 3, slices: int = 4) -> DataFrame:
+    """Top three pages per sliding window, re-ranked as late requests arrive: each window's last correction."""
+    return emitted(spark, _replayed_pages(spark, data_dir, n, slices, True), "closed", RANKING).drop("step")
+
+
+def live_top_n(spark: SparkSession, data_dir: str, n: int = 3, slices: int = 4) -> DataFrame:
+    """The maintained ranking table of hot pages after all input."""
+    return current_ranking(spark, _replayed_pages(spark, data_dir, n, slices, False))

@@ -1,196 +1,167 @@
 """Streaming window jobs: hot items, marketing counts, page views, visitors, trade statistics.
 
-Every job replays its table in arrival order (``replay``), fans each row out to
-the windows it is still on time for, and aggregates with a watermark on
-``window_end``. The watermark delay is the window size, so a window closes
-exactly when an arrival's event time reaches its end; results are appended
-once per window, when it closes.
+Each job is defined once, as a ``SteppedStream`` that takes any streaming DataFrame with
+the columns of its table. The ``stream_`` functions replay the stored table through it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.functions import markets
-from windrose.functions.timecols import duration_micros, epoch_to_ts
+from windrose.functions.bitmap import bitmap_offset
 from windrose.operators import trades as trade_ops
-from windrose.operators.windows import sliding_window_ends, tumbling_end
+from windrose.operators.ranking import top_n
+from windrose.session import scratch_path
 from windrose.sources.tables import read_table
-from windrose.streaming.replay import ARRIVAL_MAX, read_arrivals, run_append, stage_arrivals
-
-FAR_SECONDS = 7_258_118_400  # 2200-01-01, later than any real event
-
-
-def _micros(d: str) -> str:
-    return f"{duration_micros(d)} microseconds"
+from windrose.streaming.steps import TIME, SteppedStream, emitted, replay
+from windrose.streaming.totals import WindowTotals
 
 
-def on_time_ends(ends: Column, extra: str | None = None) -> Column:
-    """Window ends a row still counts for: those after its arrival watermark
-    (minus ``extra`` allowed delay, when given)."""
-    wm = F.col(ARRIVAL_MAX)
-    if extra:
-        wm = wm - F.expr(f"INTERVAL {duration_micros(extra)} MICROSECONDS")
-    return F.filter(ends, lambda e: wm.isNull() | (e > wm))
+def timed(seconds: str | None = None, millis: str | None = None) -> Callable:
+    """Reads event times from a column of epoch seconds or milliseconds."""
+    column, unit = (seconds, 1_000_000) if seconds else (millis, 1_000)
+    return lambda rows, step: rows.withColumn(TIME, F.col(column) * unit)
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, event_time: Column, sentinel: dict, slices: int):
-    raw = read_table(spark, data_dir, table).dropDuplicates(["seq"])
-    folder, like = stage_arrivals(raw, table, event_time, sentinel, slices)
-    return read_arrivals(spark, folder, like)
+def replayed(job: SteppedStream, spark: SparkSession, data_dir: str, table: str, name: str, slices: int) -> str:
+    """Run a job over a stored table to its end; return the folder of its outputs."""
+    folder = scratch_path(spark, name)
+    job.run(replay(spark, data_dir, table, f"{folder}/input", slices), folder)
+    job.finish(read_table(spark, data_dir, table), folder)
+    return folder
 
 
-def _top_n_stream(counts: DataFrame, key: str, n: int, buckets: int = 16) -> DataFrame:
-    """Top ``n`` keys per window from a stream of closed per-key counts.
-
-    Two chained append-mode aggregations: a top ``n`` per hash bucket, then a
-    top ``n`` over the buckets' winners, so no state row holds every key of a window.
-    """
-    scored = counts.select(
-        "window_end", F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket"),
-        F.struct((-F.col("cnt")).alias("neg"), F.col(key).alias("k")).alias("_s"),
-    )
-    per_bucket = scored.groupBy("window_end", "_bucket").agg(
-        F.slice(F.sort_array(F.collect_list("_s")), 1, n).alias("_best")
-    )
-    overall = per_bucket.groupBy("window_end").agg(
-        F.slice(F.sort_array(F.flatten(F.collect_list("_best"))), 1, n).alias("_best")
-    )
-    ranked = overall.select("window_end", F.posexplode("_best").alias("_pos", "_s"))
-    return ranked.select(
-        "window_end", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_s.k").alias(key), (-F.col("_s.neg")).alias("cnt")
-    )
+def hot_items(n: int = 5) -> SteppedStream:
+    """The ``n`` most viewed items of each sliding hour, given out when it closes."""
+    best = lambda t: top_n(t, ["window_end"], [F.desc("cnt"), F.asc("item_id")], n).select("window_end", "rank", "item_id", "cnt")
+    totals = WindowTotals("1 hour", "5 minutes", keys=("item_id",), closed=best)
+    return SteppedStream(timed("ts"), lambda rows, step: totals.add(rows.where("behavior = 'pv'"), step))
 
 
 def stream_hot_items(spark: SparkSession, data_dir: str, n: int = 5, slices: int = 4) -> DataFrame:
     """Top five items per sliding hour, each window emitted once when it closes."""
-    size, slide = "1 hour", "5 minutes"
-    s = _replayed(spark, data_dir, "user_behavior", F.timestamp_seconds("ts"),
-                  {"ts": FAR_SECONDS, "behavior": "pv", "item_id": -1, "user_id": -1}, slices)
-    views = s.where(F.col("behavior") == "pv").withColumn("ts", epoch_to_ts("ts", "s"))
-    fanned = views.select("item_id", F.explode(on_time_ends(sliding_window_ends("ts", size, slide))).alias("window_end"))
-    counts = fanned.withWatermark("window_end", _micros(size)).groupBy("window_end", "item_id").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    return run_append(_top_n_stream(counts, "item_id", n), "stream-hot-items")
+    folder = replayed(hot_items(n), spark, data_dir, "user_behavior", "stream-hot-items", slices)
+    return emitted(spark, folder, "closed", "window_end timestamp, rank int, item_id long, cnt long").drop("step")
 
 
-def _marketing_stream(spark: SparkSession, data_dir: str, slices: int) -> DataFrame:
-    s = _replayed(spark, data_dir, "marketing_events", F.timestamp_millis("ts"),
-                  {"ts": FAR_SECONDS * 1000, "behavior": "CLICK", "channel": "sentinel", "user_id": -1}, slices)
-    kept = s.where(~F.col("behavior").eqNullSafe("UNINSTALL")).withColumn("ts", epoch_to_ts("ts", "ms"))
-    return kept.select(
-        "channel", "behavior", F.explode(on_time_ends(sliding_window_ends("ts", "1 hour", "5 seconds"))).alias("window_end")
-    ).withWatermark("window_end", _micros("1 hour"))
+def marketing_counts(keys: tuple[str, ...] = ("channel", "behavior")) -> SteppedStream:
+    """Marketing events other than uninstalls per hour sliding by 5 s, given out when it closes."""
+    totals = WindowTotals("1 hour", "5 seconds", keys=keys)
+    kept = lambda rows: rows.where(~F.col("behavior").eqNullSafe("UNINSTALL"))
+    return SteppedStream(timed(millis="ts"), lambda rows, step: totals.add(kept(rows), step))
 
 
 def stream_channel_counts(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """Marketing events per channel and behaviour, 1 h windows sliding by 5 s, emitted on close."""
-    fanned = _marketing_stream(spark, data_dir, slices)
-    counts = fanned.groupBy("channel", "behavior", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
-    return run_append(counts, "stream-channel-counts")
+    folder = replayed(marketing_counts(), spark, data_dir, "marketing_events", "stream-channel-counts", slices)
+    return emitted(spark, folder, "closed", "channel string, behavior string, window_end timestamp, cnt long").drop("step")
 
 
 def stream_marketing_totals(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """All marketing events but uninstalls per sliding window, as one total."""
-    fanned = _marketing_stream(spark, data_dir, slices)
-    counts = fanned.groupBy("window_end").agg(F.count(F.lit(1)).alias("cnt"))
-    out = run_append(counts, "stream-marketing-totals")
-    return out.select(F.lit("total").alias("channel"), F.lit("total").alias("behavior"), "window_end", "cnt")
-
-
-def _hourly_views(spark: SparkSession, data_dir: str, slices: int) -> DataFrame:
-    s = _replayed(spark, data_dir, "user_behavior", F.timestamp_seconds("ts"),
-                  {"ts": FAR_SECONDS, "behavior": "pv", "item_id": -1, "user_id": -1}, slices)
-    views = s.where(F.col("behavior") == "pv").withColumn("ts", epoch_to_ts("ts", "s"))
-    end = tumbling_end("ts", "1 hour")
-    return (
-        views.select("*", end.alias("window_end"))
-        .where(F.col(ARRIVAL_MAX).isNull() | (F.col("window_end") > F.col(ARRIVAL_MAX)))
-        .withWatermark("window_end", _micros("1 hour"))
+    folder = replayed(marketing_counts(()), spark, data_dir, "marketing_events", "stream-marketing-totals", slices)
+    total = F.lit("total")
+    return emitted(spark, folder, "closed", "window_end timestamp, cnt long").select(
+        total.alias("channel"), total.alias("behavior"), "window_end", "cnt"
     )
 
 
-def stream_page_views(spark: SparkSession, data_dir: str, salts: int = 10, slices: int = 4) -> DataFrame:
-    """Hourly page views, counted under hash salts first so one hot hour spreads over tasks."""
-    views = _hourly_views(spark, data_dir, slices)
-    partial = views.groupBy("window_end", F.pmod(F.xxhash64("seq"), F.lit(salts)).alias("_salt")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    total = partial.groupBy("window_end").agg(F.sum("_c").alias("cnt"))
-    return run_append(total, "stream-page-views")
+def page_views() -> SteppedStream:
+    """Page views per hour. They are counted in every task first, so a busy hour has no busy task."""
+    totals = WindowTotals("1 hour", "1 hour", closed=lambda t: t.select("window_end", "cnt"))
+    return SteppedStream(timed("ts"), lambda rows, step: totals.add(rows.where("behavior = 'pv'"), step))
+
+
+def stream_page_views(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
+    """Hourly page views, emitted as each hour closes."""
+    folder = replayed(page_views(), spark, data_dir, "user_behavior", "stream-page-views", slices)
+    return emitted(spark, folder, "closed", "window_end timestamp, cnt long").drop("step")
+
+
+def visitors(early: bool = False, bitmap: bool = False) -> SteppedStream:
+    """Different users with a page view per hour, or with ``bitmap`` the bits that they set.
+
+    With ``early``, each step also gives out the counts of the hours that are still open.
+    """
+    counted = lambda t: t.groupBy("window_end").agg(F.count(F.lit(1)).alias("uv"))
+    totals = WindowTotals("1 hour", "1 hour", keys=("_visitor",), closed=counted, early=early)
+    visitor = bitmap_offset("user_id") if bitmap else F.col("user_id")
+    views = lambda rows: rows.where("behavior = 'pv'").withColumn("_visitor", visitor)
+    return SteppedStream(timed("ts"), lambda rows, step: totals.add(views(rows), step))
 
 
 def stream_unique_visitors(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
-    """Exact distinct viewing users per hour: distinct (hour, user), then a count per hour."""
-    views = _hourly_views(spark, data_dir, slices)
-    pairs = views.groupBy("window_end", "user_id").agg(F.count(F.lit(1)).alias("_c"))
-    uv = pairs.groupBy("window_end").agg(F.count(F.lit(1)).alias("uv"))
-    return run_append(uv, "stream-unique-visitors")
-
-
-def _trade_stream(spark: SparkSession, data_dir: str, delay_ms: int, slices: int) -> DataFrame:
-    s = _replayed(spark, data_dir, "trade_history", F.timestamp_millis("ordertimestamp"),
-                  {"ordertimestamp": FAR_SECONDS * 1000, "marketcode": "SENTINEL", "orderid": -1, "marketid": -1,
-                   "matchedid": -1}, slices)
-    kept = s.where(trade_ops.has_market_code())
-    end = tumbling_end(epoch_to_ts("ordertimestamp", "ms"), "1 hour")
-    # Left out when (earlier max - delay) >= end - 1 ms, i.e. earlier max >= end + delay - 1 ms.
-    late = F.col(ARRIVAL_MAX) >= end + F.expr(f"INTERVAL {delay_ms - 1} MILLISECONDS")
-    return (
-        kept.select("*", end.alias("window_end"))
-        .where(F.col(ARRIVAL_MAX).isNull() | ~late)
-        # An hour from a row to its window's end, and the disorder that the rule above allows.
-        .withWatermark("window_end", f"{3_600_000 + delay_ms} milliseconds")
+    """Exact distinct viewing users per hour, emitted as each hour closes."""
+    folder = replayed(visitors(), spark, data_dir, "user_behavior", "stream-unique-visitors", slices)
+    return emitted(spark, folder, "closed", "window_end timestamp, uv long").drop("step")
+
+
+def early_visitor_counts(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
+    """Hourly bitmap visitor counts, emitted on every step while the hour is open.
+
+    The result is the last emission per hour.
+    """
+    folder = replayed(visitors(early=True, bitmap=True), spark, data_dir, "user_behavior", "early-visitor-counts", slices)
+    return emitted(spark, folder, "closed", "window_end timestamp, uv long").drop("step")
+
+
+def with_amounts(rows: DataFrame) -> DataFrame:
+    """Trades with a market code, with what the statistics add up."""
+    return rows.where(trade_ops.has_market_code()).select(
+        "*", F.coalesce("source", F.lit(0)).alias("_source"),
+        markets.notional(markets.market_type("marketcode")).cast(markets.NOTIONAL).alias("volume"),
+        markets.quantity_or_zero().cast(markets.QUANTITY_SUM).alias("currency_volume"),
     )
 
 
-def _stream_stats(rows: DataFrame, keys: list[str], with_volume: bool = True) -> DataFrame:
-    cols = [F.col(k) for k in keys if k != "source"]
-    if "source" in keys:
-        cols.append(F.coalesce(F.col("source"), F.lit(0)).alias("source"))
-    cols.append(markets.quantity_or_zero().alias("_q"))
-    if with_volume:
-        cols.append(markets.notional(markets.market_type("marketcode")).alias("_v"))
-    aggs = [F.sum("_q").cast(markets.QUANTITY_SUM).alias("currency_volume")]
-    if with_volume:
-        aggs.insert(0, F.sum("_v").cast(markets.NOTIONAL).alias("volume"))
-    return rows.select("window_end", *cols).groupBy("window_end", *keys).agg(*aggs)
-
-
-def _stat_columns(agg: DataFrame, account: bool) -> DataFrame:
-    extra = ["accountid", "source"] if account else []
-    return agg.select(
-        (F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("dt"),
-        "window_end",
-        *trade_ops.STAT_KEYS,
-        markets.market_type("marketcode").alias("market_type"),
-        markets.cycle_type("marketcode").alias("cycle_type"),
-        "volume",
-        "currency_volume",
-        *extra,
+def trade_totals(keys: tuple[str, ...], delay_ms: int, early: bool = False) -> WindowTotals:
+    """Hourly volume and quantity per keys. An hour closes ``delay_ms`` after its last millisecond."""
+    return WindowTotals("1 hour", "1 hour", keys=keys, sums=("volume", "currency_volume"), allowed=f"{delay_ms - 1} ms", early=early)
+
+
+def trade_stats(keys: tuple[str, ...] = tuple(trade_ops.STAT_KEYS), delay_ms: int = 3501) -> SteppedStream:
+    """Trade statistics per hour, given out when it closes."""
+    totals = trade_totals(keys, delay_ms)
+    return SteppedStream(timed(millis="ordertimestamp"), lambda rows, step: totals.add(with_amounts(rows), step))
+
+
+def stat_columns(totals: DataFrame) -> DataFrame:
+    """The columns of the statistics tables; those of accounts where totals have them."""
+    account = [c for c in ("accountid", "source") if c in totals.columns]
+    return totals.select(
+        (F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("dt"), "window_end", *trade_ops.STAT_KEYS,
+        markets.market_type("marketcode").alias("market_type"), markets.cycle_type("marketcode").alias("cycle_type"),
+        "volume", "currency_volume", *account,
     )
 
 
+STAT_TOTALS = "window_end timestamp, " + "".join(f"{k} string, " for k in trade_ops.STAT_KEYS) + (
+    "volume decimal(38,19), currency_volume decimal(38,9)"
+)
+
+
 def stream_trade_stats(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """Hourly trade statistics over trades in export order, 3.5 s of disorder tolerated."""
-    rows = _trade_stream(spark, data_dir, 3501, slices)
-    return _stat_columns(run_append(_stream_stats(rows, trade_ops.STAT_KEYS), "stream-trade-stats"), False)
+    folder = replayed(trade_stats(), spark, data_dir, "trade_history", "stream-trade-stats", slices)
+    return stat_columns(emitted(spark, folder, "closed", STAT_TOTALS))
 
 
 def stream_account_trade_stats(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """Hourly account-level trade statistics, 3.5 s of disorder tolerated."""
-    rows = _trade_stream(spark, data_dir, 3501, slices)
-    keys = trade_ops.STAT_KEYS + trade_ops.ACCOUNT_KEYS
-    return _stat_columns(run_append(_stream_stats(rows, keys), "stream-account-trade-stats"), True)
+    job = trade_stats((*trade_ops.STAT_KEYS, "accountid", "_source"))
+    folder = replayed(job, spark, data_dir, "trade_history", "stream-account-trade-stats", slices)
+    totals = emitted(spark, folder, "closed", f"{STAT_TOTALS}, accountid long, _source int")
+    return stat_columns(totals.withColumnRenamed("_source", "source"))
 
 
 def stream_trade_quantity(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """Hourly summed quantity on the statistics keys, 1 s of disorder tolerated."""
-    rows = _trade_stream(spark, data_dir, 1000, slices)
-    out = run_append(_stream_stats(rows, trade_ops.STAT_KEYS, with_volume=False), "stream-trade-quantity")
-    return out.select(*trade_ops.STAT_KEYS, "window_end", F.col("currency_volume").alias("qty"))
+    folder = replayed(trade_stats(delay_ms=1000), spark, data_dir, "trade_history", "stream-trade-quantity", slices)
+    return emitted(spark, folder, "closed", STAT_TOTALS).select(*trade_ops.STAT_KEYS, "window_end", F.col("currency_volume").alias("qty"))
 
 
 # Reference SQL (DuckDB) for the streaming jobs: the batch rules with each row's
