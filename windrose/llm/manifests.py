@@ -53,7 +53,8 @@ def _prove(nodes: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataFr
         parent = F.when(F.col("top"), F.col("hash")).otherwise(F.sha2(F.concat("hash", "after"), 256))
         levels.append(materialize(found.select("tree", F.col("run").alias("pos"), parent.alias("hash"))))
         last //= FAN_OUT
-    above = finish(levels[-1].select("tree", "pos", "hash"))
+    # Stored level by level, as each is a sort and a join, and all at once would fill the memory of a task.
+    above = materialize(finish(levels[-1].select("tree", "pos", "hash")))
     if len(levels) == 1:
         return nodes.join(above.drop("hash"), ["tree", "pos"])
     for level in reversed(levels[:-1]):
@@ -62,6 +63,7 @@ def _prove(nodes: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataFr
         upper = above.drop("hash").withColumnsRenamed({"pos": "run", "siblings": "upper"})
         joined = found.join(upper, ["tree", "run"])
         above = joined.withColumn("siblings", F.concat("own", "upper")).drop("run", "own", "upper")
+        above = above if level is nodes else materialize(above)
     return above
 
 
