@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from windrose.sources.tables import SCHEMAS, read_table
-from windrose.streaming import clicks, rankings, windowed
+from windrose.streaming import clicks, keyed, rankings, windowed
 from windrose.streaming.steps import SteppedStream, emitted
 
 
@@ -30,6 +30,8 @@ JOBS = [
     (clicks.province_clicks, "ad_clicks", "closed", "province string, window_end timestamp, cnt long"),
     (clicks.province_clicks, "ad_clicks", "blacklist", clicks.WARNING),
     (rankings.hot_pages, "access_log", "late", "seq long, url string"),
+    (keyed.login_alerts, "login_events", "found", keyed.ALERT),
+    (keyed.order_timeouts, "order_events", "found", "order_id long, create_ts timestamp, status string"),
 ]
 
 

@@ -5,45 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrose.sources.tables import read_table
-from windrose.streaming.replay import read_arrivals, run_append, stage_arrivals
+from windrose.operators.payments import filter_payments
+from windrose.session import scratch_path
+from windrose.streaming.steps import replay
 
-FAR_SECONDS = 7_258_118_400  # 2200-01-01
 
+def match_payments(order_events: DataFrame, receipts: DataFrame, lower: int = 3, upper: int = 5, disorder: str = "1 hour") -> DataFrame:
+    """Every payment and receipt of one transaction with pay - 3 s <= receipt <= pay + 5 s.
 
-def _replay(spark: SparkSession, data_dir: str, table: str, sentinel: dict, slices: int) -> DataFrame:
-    raw = read_table(spark, data_dir, table).dropDuplicates(["seq"])
-    folder, like = stage_arrivals(raw, table, F.timestamp_seconds("ts"), sentinel, slices)
-    return read_arrivals(spark, folder, like)
-
-
-def stream_match_payments(
-    spark: SparkSession,
-    data_dir: str,
-    lower: int = 3,
-    upper: int = 5,
-    disorder: str = "1 hour",
-    slices: int = 4,
-) -> DataFrame:
-    """Every pay and receipt of one tx_id with pay - 3 s <= receipt <= pay + 5 s.
-
-    Both inputs carry a watermark of ``disorder``; with the time bounds in the
-    join condition Spark drops join state once no future row can match it, so
-    state stays bounded by ``disorder`` plus the match window on each side.
+    Both streams carry a watermark of ``disorder``. With the time bounds in the join
+    condition, Spark drops rows from its state once no future row can match them.
     """
-    orders = _replay(spark, data_dir, "order_events",
-                     {"ts": FAR_SECONDS, "order_id": -1, "event_type": "pay", "tx_id": "sentinel"}, slices)
-    receipts = _replay(spark, data_dir, "receipts", {"ts": FAR_SECONDS, "tx_id": "sentinel-receipt"}, slices)
-    pays = orders.where(F.col("tx_id") != "").select(
-        "order_id", "tx_id", F.timestamp_seconds("ts").alias("pay_ts")
-    ).withWatermark("pay_ts", disorder)
-    recs = receipts.select(
-        F.col("tx_id").alias("_rtx"), "pay_channel", F.timestamp_seconds("ts").alias("receipt_ts")
-    ).withWatermark("receipt_ts", disorder)
-    cond = (
-        (pays.tx_id == recs._rtx)
-        & (recs.receipt_ts >= pays.pay_ts - F.expr(f"INTERVAL {lower} SECONDS"))
-        & (recs.receipt_ts <= pays.pay_ts + F.expr(f"INTERVAL {upper} SECONDS"))
-    )
-    joined = pays.join(recs, cond, "inner").select("order_id", "tx_id", "pay_ts", "receipt_ts", "pay_channel")
-    return run_append(joined, "stream-match-payments")
+    pays = filter_payments(order_events).select(
+        F.col("seq").alias("_pay"), "order_id", "tx_id", F.timestamp_seconds("ts").alias("pay_ts")
+    ).withWatermark("pay_ts", disorder).dropDuplicatesWithinWatermark(["_pay"])
+    others = receipts.select(
+        F.col("seq").alias("_receipt"), F.col("tx_id").alias("_tx"), "pay_channel", F.timestamp_seconds("ts").alias("receipt_ts")
+    ).withWatermark("receipt_ts", disorder).dropDuplicatesWithinWatermark(["_receipt"])
+    seconds = lambda n: F.expr(f"INTERVAL {n} SECONDS")
+    in_time = F.col("receipt_ts").between(F.col("pay_ts") - seconds(lower), F.col("pay_ts") + seconds(upper))
+    return pays.join(others, (F.col("tx_id") == F.col("_tx")) & in_time).select("order_id", "tx_id", "pay_ts", "receipt_ts", "pay_channel")
+
+
+def run_append(result: DataFrame, folder: str) -> DataFrame:
+    """Store the rows of a streaming DataFrame, from where ``folder`` stopped, and read them all."""
+    query = result.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
+    query.start(f"{folder}/out", format="parquet").awaitTermination()
+    return result.sparkSession.read.schema(result.schema).parquet(f"{folder}/out")
+
+
+def stream_match_payments(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
+    """Payments joined with receipts from 3 s before to 5 s after, as both arrive."""
+    folder = scratch_path(spark, "stream-match-payments")
+    streams = [replay(spark, data_dir, table, f"{folder}/input", slices) for table in ("order_events", "receipts")]
+    return run_append(match_payments(*streams), folder)

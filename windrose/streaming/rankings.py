@@ -9,7 +9,7 @@ from windrose.operators import traffic
 from windrose.operators.ranking import top_n
 from windrose.session import scratch_path
 from windrose.sources.tables import read_table
-from windrose.streaming.steps import TIME, SteppedStream, Step, emitted, replay
+from windrose.streaming.steps import TIME, SteppedStream, emitted, last_step, replay
 from windrose.streaming.totals import WindowTotals
 
 RANKING = "window_end timestamp, rank int, url string, cnt long"
@@ -36,7 +36,7 @@ def current_ranking(spark: SparkSession, folder: str) -> DataFrame:
     is gone. Closed windows are not written again.
     """
     steps = emitted(spark, folder, "open", RANKING)
-    last = spark.read.schema("seq long, step long").parquet(f"{folder}/kept/progress").agg(F.max("step")).first()[0]
+    last = last_step(spark, folder)
     closed = emitted(spark, folder, "closed", RANKING).where(F.col("step") <= last)
     return closed.unionByName(steps.where(F.col("step") == last)).drop("step")
 

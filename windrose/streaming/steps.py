@@ -25,7 +25,7 @@ from windrose.sources.tables import SCHEMAS, read_table
 TIME, ARRIVED = "_time", "_arrived"
 #: An event time after all others, which closes everything that is open.
 END_OF_TIME = 1 << 62
-_PROGRESS = "seq long, time long"
+_PROGRESS = "feed string, seq long, time long"
 
 
 @dataclass(frozen=True)
@@ -63,16 +63,24 @@ def emitted(spark: SparkSession, folder: str, name: str, schema: str) -> DataFra
     return spark.read.schema(f"{schema}, step long").parquet(f"{folder}/out/{name}")
 
 
+def last_step(spark: SparkSession, folder: str) -> int:
+    """The number of the last complete step, which may have had no rows."""
+    steps = spark.read.schema("number long, step long").parquet(f"{folder}/kept/steps")
+    return steps.agg(F.max("number")).first()[0]
+
+
 @dataclass(frozen=True)
 class SteppedStream:
     """A stream job: how event times are read from rows, and what a step does with them.
 
     ``prepare`` adds ``TIME`` to the rows of a step (null for those without one), and
-    ``take`` gets them with ``ARRIVED`` as well.
+    ``take`` gets them with ``ARRIVED`` as well. Where several inputs with a ``seq`` of
+    their own come together, the column ``feed`` tells them apart.
     """
 
     prepare: Callable[[DataFrame, Step], DataFrame]
     take: Callable[[DataFrame, Step], None]
+    feed: str | None = None
 
     def run(self, rows: DataFrame, folder: str, trigger: dict | None = None) -> None:
         """Take the rows of a streaming DataFrame as they arrive, from where ``folder`` stopped.
@@ -90,26 +98,41 @@ class SteppedStream:
         If more do come, the next step of ``run`` replaces what this one gives out.
         """
         spark = like.sparkSession
-        steps = spark.read.schema(f"{_PROGRESS}, step long").parquet(f"{folder}/kept/progress")
-        last = steps.orderBy(F.desc("step")).first()
-        step = Step(spark, folder, last.step + 1, last.time, END_OF_TIME)
+        number = last_step(spark, folder) + 1
+        known = Step(spark, folder, number).kept("progress", _PROGRESS).collect()
+        step = Step(spark, folder, number, _slowest({r.feed: (r.seq, r.time) for r in known}), END_OF_TIME)
         none = self.prepare(spark.createDataFrame([], like.schema), step)
         self.take(none.withColumn(ARRIVED, F.lit(None).cast("long")), step)
 
     def _step(self, batch: DataFrame, folder: str, number: int) -> None:
         spark = batch.sparkSession
-        known = Step(spark, folder, number).kept("progress", _PROGRESS).first()
-        seq, before = (known.seq, known.time) if known else (None, None)
-        fresh = batch if seq is None else batch.where(F.col("seq") > seq)
-        prepared = self.prepare(fresh.dropDuplicates(["seq"]), Step(spark, folder, number, before))
-        stamped = running_max_before(prepared, "seq", TIME, ARRIVED)
-        if before is not None:
-            stamped = stamped.withColumn(ARRIVED, F.greatest(ARRIVED, F.lit(before)))
-        now = prepared.agg(F.max("seq").alias("seq"), F.max(TIME).alias("time")).first()
-        seq, time = (max((x for x in pair if x is not None), default=None) for pair in ((seq, now.seq), (before, now.time)))
-        self.take(stamped, Step(spark, folder, number, before, time))
+        # One row for each input.
+        known = {r.feed: (r.seq, r.time) for r in Step(spark, folder, number).kept("progress", _PROGRESS).collect()}
+        before = _slowest(known)
+        feed, fresh = F.col(self.feed) if self.feed else F.lit(""), batch
+        for name, (seq, _) in known.items():
+            fresh = fresh.where((feed != name) | (F.col("seq") > seq))
+        fresh = fresh.dropDuplicates(["seq", *[self.feed] * bool(self.feed)])
+        prepared = self.prepare(fresh, Step(spark, folder, number, before))
+        if self.feed:
+            # Rows of different inputs are in no order but that of the steps.
+            stamped = prepared.withColumn(ARRIVED, F.lit(before).cast("long"))
+        else:
+            stamped = running_max_before(prepared, "seq", TIME, ARRIVED).withColumn(ARRIVED, F.greatest(ARRIVED, F.lit(before).cast("long")))
+        now = dict(known)
+        for r in prepared.groupBy(feed.alias("feed")).agg(F.max("seq").alias("seq"), F.max(TIME).alias("time")).collect():
+            times = [t for t in (r.time, known.get(r.feed, (None, None))[1]) if t is not None]
+            now[r.feed] = r.seq, max(times, default=None)
+        self.take(stamped, Step(spark, folder, number, before, _slowest(now)))
+        done, progress = Step(spark, folder, number), [(name, seq, time) for name, (seq, time) in now.items()]
+        done.keep("progress", spark.createDataFrame(progress, _PROGRESS))
         # Written last, as the step is complete then.
-        Step(spark, folder, number).keep("progress", spark.createDataFrame([(seq, time)], _PROGRESS))
+        done.keep("steps", spark.createDataFrame([(number,)], "number long"))
+
+
+def _slowest(progress: dict) -> int | None:
+    """The time that all inputs have reached."""
+    return min((time for _, time in progress.values() if time is not None), default=None)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, folder: str, slices: int = 4, rows_per_file: int = 500_000) -> DataFrame:
