@@ -11,6 +11,7 @@ CASES = [
     (behavior.hot_items, behavior.HOT_ITEMS_SQL),
     (behavior.hot_items_sql, behavior.HOT_ITEMS_SQL),
     (behavior.item_view_counts, behavior.ITEM_VIEW_COUNTS_SQL),
+    (behavior.shop_visits, behavior.SHOP_VISITS_SQL),
     (behavior.page_views_hourly, behavior.PAGE_VIEWS_HOURLY_SQL),
     (behavior.page_views_salted, behavior.PAGE_VIEWS_HOURLY_SQL),
     (behavior.unique_visitors, behavior.UNIQUE_VISITORS_SQL),
@@ -22,6 +23,7 @@ CASES = [
     (traffic.late_events, traffic.LATE_EVENTS_SQL),
     (marketing.channel_counts, marketing.CHANNEL_COUNTS_SQL),
     (marketing.marketing_totals, marketing.MARKETING_TOTALS_SQL),
+    (marketing.install_funnel, marketing.INSTALL_FUNNEL_SQL),
     (marketing.cap_clicks, marketing.CAP_CLICKS_SQL),
     (marketing.blacklist_warnings, marketing.BLACKLIST_WARNINGS_SQL),
     (marketing.province_clicks, marketing.PROVINCE_CLICKS_SQL),
@@ -36,6 +38,7 @@ CASES = [
     (trades.split_by_market_class, trades.SPLIT_BY_MARKET_CLASS_SQL),
     (trades.normalize_trades, trades.NORMALIZE_TRADES_SQL),
     (trades.trade_notional, trades.TRADE_NOTIONAL_SQL),
+    (trades.trade_candles, trades.TRADE_CANDLES_SQL),
     (trades.trade_stats, trades.TRADE_STATS_SQL),
     (trades.account_trade_stats, trades.ACCOUNT_TRADE_STATS_SQL),
     (trades.trade_quantity, trades.TRADE_QUANTITY_SQL),
