@@ -239,3 +239,22 @@ def test_passages_of_long_words_are_found_whole(spark):
         expected.add((100 + i, i, i + 55, i))
     found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.start_word, r.end_word, r.source_id) for r in found} == expected
+
+
+def test_passages_are_found_where_short_runs_are_common(spark):
+    # Thirty words make up all texts, so nearly every run of four occurs in several of them.
+    rng = random.Random(11)
+    new = lambda n: [f"w{rng.randrange(30)}" for _ in range(n)]
+    rows = [(i, " ".join(new(3000))) for i in range(500)]
+    expected = {}
+    for i in range(180):
+        every = (0, 5, 10)[i % 3]
+        passage = new(60)
+        changed = [f"x{w}{k}" if every and k % every == every // 2 else w for k, w in enumerate(passage)]
+        rows += [(1000 + i, " ".join(new(40) + passage + new(40))), (2000 + i, " ".join(new(30) + changed + new(30)))]
+        expected.setdefault(every, set()).add((2000 + i, 1000 + i))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    pairs = {(r.doc_id, r.source_id) for r in found}
+    for every, planted in expected.items():
+        assert len(planted & pairs) >= 0.9 * len(planted), every
+    assert pairs <= set().union(*expected.values())
