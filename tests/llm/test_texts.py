@@ -73,6 +73,14 @@ def test_clean_text_has_no_spans_and_rows_keep_their_columns(spark):
     assert personal_data.personal_data(df.limit(0)).count() == 0
 
 
+def test_partly_disguised_addresses_are_masked_whole(spark):
+    # The first address has a Cyrillic letter, so only what follows it looks like an address.
+    df = spark.createDataFrame([(1, "to jаne@example.org, joe@example.org"), (2, "joe@example.org")], "doc_id long, text string")
+    spans = {r.doc_id: [(s.start, s.end, s.disguised) for s in r.spans] for r in personal_data.personal_data(df).collect()}
+    assert spans == {1: [(3, 19, True), (5, 19, False), (21, 36, False)], 2: [(0, 15, False)]}
+    assert {r.text for r in personal_data.mask_personal_data(df).collect()} == {"to <email>, <email>", "<email>"}
+
+
 def test_licences_are_found_in_any_typography(spark):
     mit = licenses.KNOWN_LICENSES[0][1]
     changed = "/* Copyright (c) 2020 Some Body\n * " + mit.upper().replace("NONINFRINGEMENT", "NON-INFRINGEMENT").replace("\n", "\n * ") + " */"
@@ -85,9 +93,11 @@ def test_licences_are_found_in_any_typography(spark):
 def test_mixing_reaches_the_target_weights(spark):
     rows = [(i, "text" * (1 + i % 3), "big" if i % 10 else "small") for i in range(20_000)]
     rows += [(90_001, None, None), (90_002, "", "void")]
-    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, source string, _copy int")
+    # Names that a job might use for itself.
+    df = spark.createDataFrame([(*r, i, -i) for i, r in enumerate(rows)], "doc_id long, text string, source string, _copy int, copies int")
     mixed = mixing.mix_sources(df, {"big": 1.0, "small": 1.0})
     assert mixed.columns == df.columns
+    assert {tuple(r) for r in mixed.collect()} <= {tuple(r) for r in df.collect()}
     chars = {r.source: r.n for r in mixed.groupBy("source").agg({"n_chars" if "n_chars" in df.columns else "text": "count"}).toDF("source", "n").collect()}
     assert chars["big"] == pytest.approx(10_000, rel=0.04) and chars["small"] == pytest.approx(10_000, rel=0.04)
     again = mixing.mix_sources(df, {"big": 1.0, "small": 1.0})
@@ -95,19 +105,20 @@ def test_mixing_reaches_the_target_weights(spark):
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("mean", [0.0, 0.3, 1.0, 7.5, 900.0])
+@pytest.mark.parametrize("mean", [0.0, 0.3, 1.0, 7.5, 900.0, 100_000.0])
 def test_poisson_distribution(spark, mean):
     from pyspark.sql import functions as F
 
-    steps = spark.range(1).select(mixing.poisson_steps(F.lit(mean)).alias("s")).first().s
+    first, steps = spark.range(1).select(mixing.poisson_steps(F.lit(mean)).alias("s")).first().s
     chance, total = np.exp(-mean) if mean < 700 else 0.0, 0.0
     if chance:
+        assert first == 0
         for k, step in enumerate(steps):
             total += chance
             assert step == pytest.approx(total, abs=1e-12)
             chance *= mean / (k + 1)
     assert steps[-1] == pytest.approx(1.0, abs=1e-9)
-    assert sum(1 - np.array(steps)) == pytest.approx(mean, rel=1e-6, abs=1e-9)
+    assert first + sum(1 - np.array(steps)) == pytest.approx(mean, rel=1e-6, abs=1e-9)
 
 
 def test_grades_hold_on_unseen_documents(spark):
