@@ -115,11 +115,16 @@ def records(archive: bytes) -> Iterator[dict]:
 
 
 def train_dictionary(pages: DataFrame, html_column: str = "html") -> bytes:
-    """A compression dictionary from a bounded choice of pages; empty if they are too few."""
+    """A compression dictionary from a bounded choice of pages; empty if they are too few.
+
+    Pages are chosen by a hash of ``page_id`` and ``url``, so only the chosen ones are read.
+    """
+    key = F.xxhash64("page_id", "url")
+    # Some more than are wanted, as chosen pages may be empty.
+    every = max(1, pages.count() // (4 * DICTIONARY_PAGES))
     chosen = (
-        pages.where(F.length(html_column) > 0)
+        pages.where((F.pmod(key, F.lit(every)) == 0) & (F.length(html_column) > 0))
         .select(F.substring(html_column, 1, DICTIONARY_PAGE_BYTES).alias("html"))
-        .orderBy(F.xxhash64("html"), "html")
         .limit(DICTIONARY_PAGES)
     )
     samples = [row.html.encode("utf-8", "surrogatepass") for row in chosen.collect()]

@@ -26,17 +26,22 @@ def _log_factorial(k: Column) -> Column:
 
 
 def poisson_steps(mean: Column) -> Column:
-    """The distribution function of a Poisson variable at 0, 1, 2, ... until it is 1."""
-    last = F.ceil(mean + 12 * F.sqrt(mean) + 20).cast("int")
+    """The distribution function of a Poisson variable, where it rises from 0 to 1.
+
+    ``steps`` holds its values at ``first`` and the numbers after that. Their count grows
+    with the square root of the mean.
+    """
+    reach = 12 * F.sqrt(mean) + 20
+    first, last = F.greatest(F.floor(mean - reach), F.lit(0)).cast("int"), F.ceil(mean + reach).cast("int")
     chance = F.transform(
-        F.sequence(F.lit(0), last),
+        F.sequence(first, last),
         lambda k: F.when(mean > 0, F.exp(k * F.log(mean) - mean - _log_factorial(k.cast("double")))).otherwise(
             F.when(k == 0, 1.0).otherwise(0.0)
         ),
     )
     start = F.struct(F.lit(0.0).alias("sum"), F.array().cast("array<double>").alias("steps"))
     added = lambda s, p: F.struct((s["sum"] + p).alias("sum"), F.array_append(s["steps"], s["sum"] + p).alias("steps"))
-    return F.aggregate(chance, start, added, lambda s: s["steps"])
+    return F.struct(first.alias("first"), F.aggregate(chance, start, added, lambda s: s["steps"]).alias("steps"))
 
 
 def uniform(*values: Column | str) -> Column:
@@ -84,21 +89,19 @@ def mix_sources(
     is random throughout. Null texts count as no characters; an empty table gives
     an empty result.
     """
-    rates = source_rates(docs, weights, size).select(
-        F.coalesce("source", F.lit("")).alias("_source"), F.col("source").isNull().alias("_none"),
-        poisson_steps(F.col("rate")).alias("_steps"),
-    )
-    rates = materialize(rates)
-    if (rates.agg(F.sum(F.size("_steps"))).first()[0] or 0) <= BROADCAST_STEPS:
+    rates = materialize(source_rates(docs, weights, size).select(
+        F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("none"), poisson_steps(F.col("rate")).alias("poisson"),
+    ))
+    if (rates.agg(F.sum(F.size("poisson.steps"))).first()[0] or 0) <= BROADCAST_STEPS:
         rates = F.broadcast(rates)
-    drawn = uniform(F.lit(seed), "doc_id")
-    named = docs.withColumns({"_source": F.coalesce("source", F.lit("")), "_none": F.col("source").isNull()})
-    copies = F.size(F.filter("_steps", lambda step: step <= drawn))
-    repeated = (
-        named.join(rates, ["_source", "_none"])
-        .withColumn("_copies", copies)
-        .where("_copies > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "_copy"))
+    # Rows stay whole in a column of their own, so that no name of theirs is taken.
+    named = docs.select(
+        F.struct("*").alias("row"), F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("none"), F.col("doc_id").alias("id")
     )
-    return repeated.repartition("_order").sortWithinPartitions("_order").select(*docs.columns)
+    below = F.size(F.filter("poisson.steps", lambda step: step <= uniform(F.lit(seed), "id")))
+    # The first value is 0 up to double precision, unless the distribution begins there.
+    copies = F.col("poisson.first") + below
+    repeated = named.join(rates, ["name", "none"]).select("row", "id", copies.alias("copies")).where("copies > 0")
+    repeated = repeated.select("row", "id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    ordered = repeated.select("row", F.xxhash64(F.lit(seed + 1), "id", "copy").alias("order"))
+    return ordered.repartition("order").sortWithinPartitions("order").select("row.*")

@@ -190,7 +190,8 @@ def find_spans(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]
     taken = sorted(s for spans in plain.values() for s in spans)
     added: dict[str, list[Span]] = {}
     for kind, spans in disguised_spans(text).items():
-        free = [s for s in spans if not any(a < s[1] and s[0] < b for a, b in taken)]
+        # Where only a part is disguised, the rest may look like a shorter plain one.
+        free = [s for s in spans if all(s[0] <= a and b <= s[1] and s != (a, b) for a, b in taken if a < s[1] and s[0] < b)]
         if free:
             added[kind] = free
     return plain, added
@@ -205,7 +206,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Returns a row per input row: ``doc_id`` and ``spans``, an array of ``kind``,
     ``start``, ``end`` (code points, end exclusive) and ``disguised``, in order of
     kind and start. Plain spans of one kind never overlap; a disguised one is added
-    only where no plain one lies. Null and empty texts have no spans. Other columns
+    where no plain one lies, or around those that are only a part of it. Null and empty texts have no spans. Other columns
     are ignored, repeated rows are each returned, and an empty table gives an empty
     result. Texts are scanned where they are read, without a shuffle.
     """
@@ -240,7 +241,7 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
         if not text:
             return text
         plain, added = find_spans(text)
-        spans = sorted((*s, kind) for found in (plain, added) for kind in found for s in found[kind])
+        spans = sorted(((*s, kind) for found in (plain, added) for kind in found for s in found[kind]), key=lambda s: (s[0], -s[1]))
         parts, at = [], 0
         for start, end, kind in spans:
             if start >= at:
