@@ -11,6 +11,7 @@ CASES = [
     (behavior.hot_items, behavior.HOT_ITEMS_SQL),
     (behavior.hot_items_sql, behavior.HOT_ITEMS_SQL),
     (behavior.item_view_counts, behavior.ITEM_VIEW_COUNTS_SQL),
+    (behavior.bought_together, behavior.BOUGHT_TOGETHER_SQL),
     (behavior.shop_visits, behavior.SHOP_VISITS_SQL),
     (behavior.page_views_hourly, behavior.PAGE_VIEWS_HOURLY_SQL),
     (behavior.page_views_salted, behavior.PAGE_VIEWS_HOURLY_SQL),
@@ -38,6 +39,8 @@ CASES = [
     (trades.split_by_market_class, trades.SPLIT_BY_MARKET_CLASS_SQL),
     (trades.normalize_trades, trades.NORMALIZE_TRADES_SQL),
     (trades.trade_notional, trades.TRADE_NOTIONAL_SQL),
+    (trades.audit_fills, trades.AUDIT_FILLS_SQL),
+    (trades.account_positions, trades.ACCOUNT_POSITIONS_SQL),
     (trades.trade_candles, trades.TRADE_CANDLES_SQL),
     (trades.trade_stats, trades.TRADE_STATS_SQL),
     (trades.account_trade_stats, trades.ACCOUNT_TRADE_STATS_SQL),

@@ -85,3 +85,31 @@ def test_values_survive_as_sql_text(spark, tmp_path):
     df = spark.createDataFrame([row, row | {"seq": 2}, row | {"seq": 3, "accountid": None}], SCHEMAS["trade_history"])
     found = migrate_trades(df, f"{tmp_path}/one").collect()
     assert [(r.seq, r.shard, r.price, r.status) for r in found] == [(2, -5, Decimal("-0.000000001"), "NULL")]
+
+
+def test_exports_merge_file_by_file(spark, sf01, tmp_path):
+    whole = dumps.merge_trade_exports(spark, sf01, f"{tmp_path}/whole")
+    lines = read_table(spark, sf01, "trade_exports")
+    files = sorted(r.file for r in lines.select("file").distinct().collect())
+    known = None
+    # Not in the order in which they were taken.
+    for i, group in enumerate((files[1::2], files[::2])):
+        lines.where(F.col("file").isin(group)).write.parquet(f"{tmp_path}/part{i}/trade_exports.parquet")
+        merged = dumps.merge_trade_exports(spark, f"{tmp_path}/part{i}", f"{tmp_path}/merged{i}", known)
+        known = f"{tmp_path}/merged{i}"
+    assert rows_of(merged) == rows_of(whole) and whole.count() > 0
+
+
+def test_the_latest_version_with_a_column_counts(spark, tmp_path):
+    # Made-up lines: the later version lacks the status, and names its columns in another order.
+    lines = [
+        (1, "a", "SET x;"), (2, "a", "INSERT INTO trade_history (orderid, matchedid, lastupdated, status, quantity) VALUES"),
+        (3, "a", "\t(1, 2, '2025-11-03 10:00:00', 'it''s, open', 5),\r"), (4, "a", "\t(1, 2, NULL, 'old', 9),"), (5, "a", "\t(1, 2, NULL, 'x');"),
+        (6, "b", "INSERT INTO trade_history (quantity, ordertime, lastupdated, matchedid, orderid) VALUES"),
+        (7, "b", "\t(NULL, 'x', '2025-11-03 11:00:00', 2, 1),"), (8, "b", "-- progress"), (9, "b", "\t(1, 'x', NULL, NULL, 1);"),
+    ]
+    spark.createDataFrame(lines, SCHEMAS["trade_exports"]).write.parquet(f"{tmp_path}/in/trade_exports.parquet")
+    found = dumps.merge_trade_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out").orderBy("seq").collect()
+    assert [(r.seq, r.matchedid, r.status, r.quantity) for r in found] == [(7, 2, "it's, open", None), (9, None, None, Decimal(1))]
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected").orderBy("seq").collect()
+    assert [(r.seq, r.reason) for r in rejected] == [(5, "bad value"), (8, "unrecognised line")]

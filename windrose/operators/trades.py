@@ -38,7 +38,7 @@ def filter_time_range(trades: DataFrame, start: int | None = None, end: int | No
 def normalize_trades(trades: DataFrame) -> DataFrame:
     """The fields statistics need, with missing numbers as zero at the input's scale.
 
-    Rows without a market code are left out (see ``trade_rejects``).
+    Rows without a market code are left out.
     """
     kept = trades.where(has_market_code())
 
@@ -61,11 +61,6 @@ def normalize_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def trade_rejects(trades: DataFrame) -> DataFrame:
-    """Trade rows that statistics cannot use, with a reason: seq, reason."""
-    return trades.where(~has_market_code()).select("seq", F.lit("no market code").alias("reason"))
-
-
 def trade_notional(trades: DataFrame) -> DataFrame:
     """seq, market_type, notional for every row with a market code."""
     kept = trades.where(has_market_code())

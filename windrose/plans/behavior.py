@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrose.operators import behavior as ops
-from windrose.operators import visits
+from windrose.operators import baskets, visits
 from windrose.sources.tables import read_events, read_table
 
 
@@ -62,6 +62,23 @@ FROM v GROUP BY user_id, v
 """
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the ten others that most users bought within an hour of it."""
+    # Rows that arrived twice add no user.
+    return baskets.bought_together(read_table(spark, data_dir, "user_behavior"))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id, ts FROM user_behavior WHERE behavior = 'buy'),
+p AS (
+  SELECT x.item_id, y.item_id AS other_item, count(DISTINCT x.user_id) AS buyers
+  FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id <> y.item_id AND abs(x.ts - y.ts) <= 3600 GROUP BY ALL
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY buyers DESC, other_item) AS INTEGER) AS rank, other_item, buyers
+FROM p QUALIFY rank <= 10
+"""
+
+
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per item in every 1 h window sliding by 5 min."""
     return ops.item_view_counts(_views(spark, data_dir))

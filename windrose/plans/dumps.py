@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.operators import dump_migration as mig
-from windrose.operators import shard_migration, trades
+from windrose.operators import shard_migration, trade_versions, trades
 from windrose.session import scratch_path
 from windrose.sources import dumps
 from windrose.sources.tables import TRADE_COLUMNS, read_table
@@ -66,6 +66,13 @@ def dump_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dump_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted dump tuples of both shapes as text: seq and the 32 columns, with NULL and numbers as written."""
+    both = _judged_dump(spark, data_dir).unionByName(_judged_inserts(spark, data_dir).drop("target_table", "names"))
+    texts = [dumps.literal_text(F.get("tokens", i)).alias(name) for i, name in enumerate(TRADE_COLUMNS)]
+    return dumps.accepted(both).select("seq", *texts)
+
+
 def shard_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump tuple as a standalone INSERT into its account shard table."""
     return mig.shard_inserts(_judged_dump(spark, data_dir))
@@ -141,6 +148,25 @@ def migrate_trades(spark: SparkSession, data_dir: str, path: str | None = None)
     return shard_migration.migrate_trades(rows[0].unionByName(rows[1]).unionByName(rows[2]), f"{path}/shards")
 
 
+def merge_trade_exports(spark: SparkSession, data_dir: str, path: str | None = None, known: str | None = None) -> DataFrame:
+    """One current trade table from repeated dumps, whatever order their headers name the columns in.
+
+    Writes the table (``current``), what is needed to merge further dumps into it
+    (``versions``) and rejected lines below ``path``. ``known`` is such a path of earlier dumps.
+    """
+    path = path or scratch_path(spark, "merged-exports")
+    judged = dumps.judge_exports(read_table(spark, data_dir, "trade_exports"))
+    dumps.quarantine(judged, shardable=False).write.parquet(f"{path}/rejected")
+    versions = trade_versions.fill_versions(judged)
+    if known:
+        earlier = spark.read.schema(versions.schema).parquet(f"{known}/versions")
+        versions = trade_versions.merge_versions(earlier.unionByName(versions))
+    versions.write.parquet(f"{path}/versions")
+    current = trade_versions.current_trades(spark.read.schema(versions.schema).parquet(f"{path}/versions"))
+    current.write.parquet(f"{path}/current")
+    return spark.read.schema(current.schema).parquet(f"{path}/current")
+
+
 def _dump_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     judged_d = _judged_dump(spark, data_dir)
     judged_i = _judged_inserts(spark, data_dir)

@@ -54,6 +54,11 @@ def order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_status(_orders(spark, data_dir))
 
 
+def settle_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders from creation through payment to the provider's receipt."""
+    return orders.settle_orders(_orders(spark, data_dir), _receipts(spark, data_dir))
+
+
 def match_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments paired with receipts from 3 s before to 5 s after."""
     return payments.match_payments(_pays(spark, data_dir), _receipts(spark, data_dir))

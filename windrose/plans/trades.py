@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.functions import markets
-from windrose.operators import candles, migration, trades
+from windrose.operators import candles, fills, migration, trades
 from windrose.sources.tables import read_table
 
 
@@ -67,6 +67,57 @@ FROM t CROSS JOIN l GROUP BY candle, marketcode, dt
 """
 
 
+def audit_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fills whose two sides are incomplete or contradict each other."""
+    return fills.audit_fills(_trades(spark, data_dir))
+
+
+def account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily positions of accounts with their value and profit."""
+    return fills.account_positions(_trades(spark, data_dir))
+
+
+_LATEST_FILLS_SQL = """
+f AS (SELECT * FROM trade_history QUALIFY row_number() OVER (PARTITION BY orderid, matchedid ORDER BY seq DESC) = 1)"""
+
+AUDIT_FILLS_SQL = f"""
+WITH {_LATEST_FILLS_SQL},
+g AS (
+  SELECT matchedid FROM f GROUP BY matchedid
+  HAVING count(*) = 2 AND count(*) FILTER (matchedtype = 'MAKER') = 1 AND count(*) FILTER (matchedtype = 'TAKER') = 1
+),
+p AS (
+  SELECT m.matchedid, m.seq AS maker_seq, t.seq AS taker_seq, unnest([
+    CASE WHEN m.marketcode IS DISTINCT FROM t.marketcode THEN 'market' END,
+    CASE WHEN coalesce(m.price, 0) <> coalesce(t.price, 0) OR coalesce(m.leg1_price, 0) <> coalesce(t.leg1_price, 0)
+           OR coalesce(m.leg2_price, 0) <> coalesce(t.leg2_price, 0) THEN 'price' END,
+    CASE WHEN coalesce(m.quantity, 0) <> coalesce(t.quantity, 0) THEN 'quantity' END,
+    CASE WHEN NOT coalesce((m.orderside = 'BUY' AND t.orderside = 'SELL') OR (m.orderside = 'SELL' AND t.orderside = 'BUY'), false)
+         THEN 'direction' END,
+    CASE WHEN m.accountid = t.accountid THEN 'account' END]) AS problem
+  FROM f m JOIN f t USING (matchedid) WHERE m.matchedtype = 'MAKER' AND t.matchedtype = 'TAKER' AND m.matchedid IN (FROM g)
+)
+SELECT matchedid, problem, maker_seq, taker_seq FROM p WHERE problem IS NOT NULL
+UNION ALL SELECT DISTINCT matchedid, 'sides', NULL::BIGINT, NULL::BIGINT FROM f WHERE matchedid NOT IN (FROM g)
+"""
+
+ACCOUNT_POSITIONS_SQL = f"""
+WITH {_LATEST_FILLS_SQL},
+r AS (
+  SELECT *, CAST(make_timestamp(ordertimestamp * 1000) AS DATE) AS day, CASE orderside WHEN 'BUY' THEN quantity ELSE -quantity END AS q
+  FROM f WHERE accountid IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL AND marketcode <> '' AND orderside IN ('BUY', 'SELL')
+),
+c AS (SELECT marketcode, day, arg_max(price, (ordertimestamp, seq)) AS close FROM r GROUP BY ALL),
+d AS (
+  SELECT accountid, marketcode, day, sum(q) AS quantity, sum(CAST(CAST(q AS DECIMAL(20,9)) * price AS DECIMAL(38,18))) AS paid
+  FROM r GROUP BY ALL
+),
+s AS (SELECT *, sum(quantity) OVER w AS position, sum(paid) OVER w AS total FROM d WINDOW w AS (PARTITION BY accountid, marketcode ORDER BY day))
+SELECT accountid, marketcode, day, quantity, position, close, CAST(position AS DECIMAL(21,9)) * close - total AS profit
+FROM s JOIN c USING (marketcode, day)
+"""
+
+
 def trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly volume and quantity per market key."""
     return trades.trade_stats(_trades(spark, data_dir))

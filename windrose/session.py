@@ -1,4 +1,4 @@
-"""Session settings the jobs rely on, and where they keep intermediate data."""
+"""Where the jobs keep intermediate data."""
 
 from __future__ import annotations
 
@@ -8,18 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job assumes.
-
-    Times are read and printed in UTC, and adaptive execution re-plans
-    shuffles (partition coalescing, skew splitting) at run time.
-    """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    return spark
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

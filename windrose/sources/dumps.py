@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from windrose.operators.sequence import fill_forward
 from windrose.session import materialize
 from windrose.sources.tables import TRADE_COLUMNS, TRADE_FIELDS
 
@@ -119,15 +120,19 @@ def sql_value(token: Column) -> Column:
     )
 
 
-def csv_value(token: Column) -> Column:
-    """A SQL literal as CSV text: quotes and parentheses removed, NULL and numbers as
-    written, and text holding a comma or double quote wrapped in double quotes."""
+def literal_text(token: Column) -> Column:
+    """What a SQL literal says: quotes and parentheses removed, NULL and numbers as written."""
     quoted = token.rlike("^'.*'$") & (F.length(token) >= 2)
-    text = (
+    return (
         F.when(quoted, F.regexp_replace(F.substring(token, F.lit(2), F.length(token) - 2), "''", "'"))
         .when(token.rlike(r"^\(.*\)$"), F.substring(token, F.lit(2), F.length(token) - 2))
         .otherwise(token)
     )
+
+
+def csv_value(token: Column) -> Column:
+    """``literal_text`` in CSV: text holding a comma or double quote is wrapped in double quotes."""
+    text = literal_text(token)
     needs = text.contains(",") | text.contains('"')
     return F.when(needs, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
 
@@ -232,6 +237,35 @@ def judge_insert_lines(dump: DataFrame) -> DataFrame:
     )
 
 
+def judge_exports(dump: DataFrame) -> DataFrame:
+    """Judge every line of multi-row dumps whose headers name the columns in any order.
+
+    A tuple line follows the last header above it in its file, and needs as many values.
+    Output: seq, file, line, verdict, names (the columns of its header) and the 32 typed
+    columns, null where the header lacks them.
+    """
+    lines = dump.select("seq", "file", "line", without_cr("line").alias("text"))
+    named = F.when(F.col("text").startswith("INSERT INTO trade_history ("), F.regexp_extract("text", r"^[^(]*\(([^)]*)\)", 1))
+    lines = fill_forward(lines.withColumn("_header", named), ["file"], ["seq"], "_header", "_columns")
+    names = F.transform(F.split("_columns", ","), lambda v: F.trim(v, F.lit(" \t")))
+    text = F.col("text")
+    is_tuple = text.rlike(_TUPLE_LINE)
+    tokens = F.when(is_tuple, split_sql_values(F.regexp_extract(text, r"^[ \t]*\((.*)\)[,;]$", 1)))
+    judged = lines.select("seq", "file", "line", "text", names.alias("names"), F.transform(tokens, sql_value).alias("values"))
+    place = lambda c: F.nullif(F.array_position("names", c), F.lit(0).cast("long"))
+    texts = F.array(*[F.get("values", (place(c) - 1).cast("int")) for c in TRADE_COLUMNS])
+    judged = with_typed_trade(judged.withColumn("_texts", texts))
+    verdict = (
+        F.when(F.col("names").isNull(), F.lit("preamble"))
+        .when(is_blank(text), F.lit("blank"))
+        .when(text.startswith("INSERT INTO"), F.lit("header"))
+        .when(~is_tuple, F.lit(UNRECOGNISED))
+        .when((F.size("values") != F.size("names")) | F.col("_bad"), F.lit(BAD_VALUE))
+        .otherwise(F.lit(OK))
+    )
+    return materialize(judged.select("seq", "file", "line", verdict.alias("verdict"), "names", *TRADE_COLUMNS))
+
+
 def judge_trade_csv(dump: DataFrame) -> DataFrame:
     """Judge every line of the 36-column CSV exports (files ending '.csv').
 

@@ -33,3 +33,13 @@ def route(rows: DataFrame, path: str, by: str, checkpoint: str | None = None) ->
         query.trigger(availableNow=True).start(path, format="parquet").awaitTermination()
     else:
         rows.write.partitionBy(by).parquet(path)
+
+
+def show_labelled(rows: DataFrame, label: str, n: int = 20) -> None:
+    """Print a label and the first ``n`` rows, whole; of a stream, those of each batch until its input ends."""
+    if rows.isStreaming:
+        show = lambda batch, number: show_labelled(batch, f"{label} {number}", n)
+        rows.writeStream.foreachBatch(show).trigger(availableNow=True).start().awaitTermination()
+    else:
+        print(f"{label}>")
+        rows.show(n, truncate=False)

@@ -71,6 +71,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "receipts": _schema(("seq", L), ("tx_id", S), ("pay_channel", S), ("ts", L)),
     "trade_history": _schema(("seq", L), *TRADE_FIELDS),
     "trade_dump": _schema(("seq", L), ("file", S), ("line", S)),
+    "trade_exports": _schema(("seq", L), ("file", S), ("line", S)),
     "market_codes": _schema(("market_code", S)),
 }
 
