@@ -9,9 +9,11 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from importlib.resources import files
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -240,6 +242,32 @@ def test_passages_with_regular_changes_are_found(spark):
     assert all(30 <= r.start_word <= 35 for r in found) and len(found) == len(expected)
 
 
+def test_every_short_passage_is_found(spark):
+    # Ten words have three seeds, so none may be left out.
+    rng = random.Random(12)
+    new = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    rows, expected = [], set()
+    for i in range(200):
+        passage = new(10)
+        rows += [(i, " ".join(new(40) + passage + new(40))), (1000 + i, " ".join(new(i) + passage + new(30)))]
+        expected.add((1000 + i, i, i + 10, i))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = passages.shared_passages(df, least_words=10).collect()
+    assert {(r.doc_id, r.start_word, r.end_word, r.source_id) for r in found} == expected
+
+
+def test_seeds_of_large_buckets_go_on_whole(monkeypatch):
+    texts = [" ".join(["same"] * 20 + [f"w{i}" for i in range(k, k + 40)]) for k in (0, 30, 300)]
+    packed = list(passages._seeds([pa.RecordBatch.from_pydict({"doc_id": [5, -6, 1 << 40], "text": texts})]))
+    unpacked = lambda: {row for b in passages._repeated(packed) for row in zip(*b.to_pydict().values())}
+    some = unpacked()
+    monkeypatch.setattr(passages, "MOST_HELD", 1)
+    every = unpacked()
+    assert {(doc, word) for _, doc, word in every} == {(doc, word) for doc in (5, -6, 1 << 40) for word in range(53)}
+    times = Counter(seed for seed, *_ in every)
+    assert some == {row for row in every if times[row[0]] > 1}
+
+
 def test_passages_of_long_words_are_found_whole(spark):
     rng = random.Random(10)
     new = lambda n: [f"{rng.randrange(10**9)}" + "ก" * 60 for _ in range(n)]

@@ -2,8 +2,8 @@
 
 A seed is two runs of three words with two words between them that may differ. It says
 as much as six words, so it is rare even where short runs are common, but it survives
-changes before, between and after the two runs. Each seed is matched with the
-first document that has it. Matches that advance in both documents are chained, with a
+changes before, between and after the two runs. Seeds begin at every word. Each one is
+matched with the first document that has it. Matches that advance in both documents are chained, with a
 cost for gaps. Around each chain, all short runs that both texts share are then chained
 in the same way, and what lies between and beyond them is aligned word by word.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,12 @@ from windrose.llm.words import in_parts, mixed, runs, split_words, word_hashes
 
 #: Words in a run, and from the beginning of a seed's first run to that of its second.
 RUN_WORDS, APART = 3, 5
-#: Share of all seeds that are used, chosen by their hash; those that a text repeats always are.
-USED = 0.4
 #: Words from the beginning of a seed to its end.
 SEED_WORDS = APART + RUN_WORDS
+#: Seeds are dealt out by their first so many bits, and as many of them as given are packed at a time.
+BUCKET_BITS, PACKED = 12, 1 << 20
+#: Seeds of one bucket that are looked through at once for those that occur again.
+MOST_HELD = 1 << 22
 #: Seeds with the same distance between both documents make up one block up to this many words apart.
 BLOCK_STEP = 16
 #: Equal words that a chain of short runs has at least.
@@ -37,7 +41,7 @@ LONGEST_GAP = 24
 #: Words that may differ at one place beyond the outermost blocks.
 LONGEST_STEP = 4
 #: Texts are cut at every so many words.
-MARKED = 64
+MARKED = 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -48,21 +52,85 @@ def word_starts(data: bytes) -> np.ndarray:
     return np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
 
 
-def spaced_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds of a text and the words at which they begin."""
+def spaced_runs(hashes: np.ndarray) -> np.ndarray:
+    """The seeds that begin at each word of a text, as numbers of ``BUCKET_BITS`` and 32 bits."""
     run = runs(hashes, RUN_WORDS)
-    seeds = mixed(run[:-APART] * np.uint64(3) + run[APART:])
-    # A repetitive passage has few different seeds, which might all be left out.
-    _, which, times = np.unique(seeds, return_inverse=True, return_counts=True)
-    used = np.flatnonzero((seeds < np.uint64(int(USED * (1 << 64)))) | (times[which] > 2))
-    return seeds[used].view(np.int64), used.astype(np.int32)
+    return mixed(run[:-APART] * np.uint64(3) + run[APART:]) >> np.uint64(32 - BUCKET_BITS)
+
+
+def _packed(ids: list[int], seeds: list[np.ndarray]) -> pa.RecordBatch:
+    """A row per bucket with the seeds, documents and words of several texts.
+
+    All first bytes come first, then all second ones, and so on: most of them are
+    alike, so they take little room on disk.
+    """
+    sizes = [len(s) for s in seeds]
+    seed = np.concatenate(seeds)
+    bucket = (seed >> np.uint64(32)).astype(np.uint16)
+    order = np.argsort(bucket, kind="stable")
+    columns = seed.astype("<u4"), np.repeat(np.array(ids, "<i8"), sizes), np.concatenate([np.arange(n, dtype="<i4") for n in sizes])
+    places = np.concatenate([c[order].view(np.uint8).reshape(len(c), c.itemsize).T for c in columns])
+    bucket = bucket[order]
+    starts = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + 1)) if len(bucket) else []
+    rows = [places[:, i:j].tobytes() for i, j in zip(starts, np.append(starts[1:], len(bucket)))]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[starts] if rows else [], pa.int32()), pa.array(rows, pa.binary())], ["bucket", "places"])
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, seeds, size = [], [], 0
     for ids, texts in in_parts(batches, 128):
-        found, words = zip(*[spaced_runs(word_hashes(split_words(t))) for t in texts])
-        columns = np.concatenate(found), np.repeat(np.array(ids, np.int64), [len(f) for f in found]), np.concatenate(words)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["seed", "doc_id", "word"])
+        found = [spaced_runs(word_hashes(split_words(t))) for t in texts]
+        held, seeds, size = held + ids, seeds + found, size + sum(map(len, found))
+        if size >= PACKED:
+            yield _packed(held, seeds)
+            held, seeds, size = [], [], 0
+    if size:
+        yield _packed(held, seeds)
+
+
+def _unpacked(bucket: int, rows: list[np.ndarray], whole: bool) -> list[np.ndarray]:
+    """The seeds of a bucket, their documents and words: all, or those that occur more than once."""
+    places = np.concatenate(rows, axis=1)
+    seed, doc, word = (np.ascontiguousarray(places[i:j].T).view(kind)[:, 0] for i, j, kind in ((0, 4, "<u4"), (4, 12, "<i8"), (12, 16, "<i4")))
+    if not whole:
+        order = np.argsort(seed)
+        same = np.diff(seed[order]) == 0
+        again = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+        seed, doc, word = seed[again], doc[again], word[again]
+    return [seed.astype(np.int64) | bucket << 32, doc, word]
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seeds that occur more than once, from packed ones in the order of their buckets.
+
+    A bucket with a very frequent seed is not held in full, but goes on whole.
+    """
+
+    def buckets() -> Iterator[list[np.ndarray]]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for bucket, group in groupby(rows, itemgetter(0)):
+            held, size, whole = [], 0, False
+            for _, places in group:
+                held.append(np.frombuffer(places, np.uint8).reshape(16, -1))
+                size += held[-1].shape[1]
+                if size >= MOST_HELD:
+                    yield _unpacked(bucket, held, True)
+                    held, size, whole = [], 0, True
+            if held:
+                yield _unpacked(bucket, held, whole)
+
+    def joined(found: list[list[np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["seed", "doc_id", "word"])
+
+    found, size = [], 0
+    for columns in buckets():
+        found.append(columns)
+        size += len(columns[0])
+        if size >= 1 << 16:
+            yield joined(found)
+            found, size = [], 0
+    if size:
+        yield joined(found)
 
 
 def _first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,12 +167,25 @@ def _first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         later = doc > doc[first]
         at = first + turn % times[first]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x[later]) for x in (doc, doc[first], word, word[at])], ["doc_id", "source_id", "word", "source_word"]
+            [pa.array(x[later]) for x in (doc, doc[first], word, word[at] - word)], ["doc_id", "source_id", "word", "shift"]
         )
         source = [c[first[-1] : first[-1] + times[first[-1]]] for c in (seed, doc, word)]
         last, seen = (seed[-1], doc[-1], word[-1]), turn[-1] + 1
 
 
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Matches with those of a document side by side, where they take less room on disk."""
+    held, size = [], 0
+    for batch in _first_places(batches):
+        held.append(batch)
+        size += batch.num_rows
+        if size >= PACKED:
+            yield from pa.Table.from_batches(held).sort_by([("doc_id", "ascending"), ("source_id", "ascending")]).to_batches()
+            held, size = [], 0
+    if size:
+        yield from pa.Table.from_batches(held).sort_by([("doc_id", "ascending"), ("source_id", "ascending")]).to_batches()
+
+
 def blocks(doc: np.ndarray, source: np.ndarray, word: np.ndarray, source_word: np.ndarray) -> Iterator[tuple[int, int, list]]:
     """Blocks of matching seeds (word here, word there, length) per document and source."""
     order = np.lexsort((word, source, doc))
@@ -119,10 +200,16 @@ def blocks(doc: np.ndarray, source: np.ndarray, word: np.ndarray, source_word: n
         yield int(doc[at[0]]), int(source[at[0]]), list(zip(word[at].tolist(), source_word[at].tolist(), length[low:high].tolist()))
 
 
-def common_runs(a: list[bytes], b: list[bytes], chain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+def least_runs(words: int, similarity: float) -> float:
+    """Runs that a passage of so many words shares at least: each edit changes ``RUN_WORDS`` of them at most."""
+    return words * (1 - RUN_WORDS * (1 - similarity)) - RUN_WORDS + 1 - 1e-6
+
+
+def common_runs(a: list[bytes], b: list[bytes], chain: list[tuple[int, int, int]], least: float) -> list[tuple[int, int, int]]:
     """Blocks of equal words in two texts, near the line that a chain draws through both.
 
     Of several places in ``b`` with the same run, the one nearest to that line counts.
+    Texts that share fewer than ``least`` runs have none.
     """
     runs_a, runs_b = (runs(word_hashes(words), RUN_WORDS) for words in (a, b))
     if not len(runs_a) or not len(runs_b):
@@ -131,6 +218,8 @@ def common_runs(a: list[bytes], b: list[bytes], chain: list[tuple[int, int, int]
     places = np.sort(which.astype(np.int64) << 32 | np.arange(len(runs_b)))
     at = np.minimum(np.searchsorted(known, runs_a), len(known) - 1)
     here = np.flatnonzero(known[at] == runs_a)
+    if len(here) < least:
+        return []
     at = at[here].astype(np.int64)
     starts, source_starts, lengths = (np.array(x) for x in zip(*chain))
     # Blocks run along the line, which is then known at both of their ends.
@@ -320,13 +409,14 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
     documents gives ``n - 1`` matches for each seed and never their square.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInArrow(_seeds, "seed long, doc_id long, word int")
-    found = found.repartition("seed").sortWithinPartitions("seed", "doc_id", "word")
-    matches = found.mapInArrow(_first_places, "doc_id long, source_id long, word int, source_word int")
-    # The matches of one document, which are no more than its own seeds.
-    by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "word", "source_word")).alias("matches"))
+    packed = texts.mapInArrow(_seeds, "bucket int, places binary").repartition("bucket").sortWithinPartitions("bucket")
+    found = packed.mapInArrow(_repeated, "seed long, doc_id long, word int").sortWithinPartitions("seed", "doc_id", "word")
+    matches = found.mapInArrow(_matches, "doc_id long, source_id long, word int, shift int")
+    # The matches of one document, which are no more than its own seeds. They are moved as plain rows, which are smaller than lists.
+    by_doc = matches.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "word", F.col("word") + F.col("shift"))).alias("matches"))
     # Words fetched around a chain: a passage may lie on either side of it.
     reach = 2 * least_words + LONGEST_GAP
+    least = least_runs(least_words, similarity)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -377,7 +467,7 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
                 first, source_first = low * MARKED, source_low * MARKED
                 chain = [(i - first, j - source_first, n) for i, j, n in zip(words, source_words, lengths)]
                 own, other = own.lower().split(), other.lower().split()
-                for part in chains(common_runs(own, other, chain)):
+                for part in chains(common_runs(own, other, chain, least)):
                     if sum(length for *_, length in part) >= LEAST_EQUAL:
                         for start, end in align(own, other, part, similarity, least_words):
                             rows.append((doc_id, source_id, start + first, end + first))
