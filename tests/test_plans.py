@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from windrose.plans import behavior, risk, traffic, trades
+from windrose.sources import tables
 
 
 def _plan(df) -> str:
@@ -25,3 +30,16 @@ def test_no_python_or_cartesian_steps(spark, sf01):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    behavior.hot_items,
+])
+def test_larger_logs_are_dealt_into_more_tasks(spark, sf01, monkeypatch, job):
+    monkeypatch.setattr(tables, "TASK_ROWS", 1000)
+    tasks = tables.task_count(tables.read_table(spark, sf01, "user_behavior"))
+    assert tasks > 40
+    dealt = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", _plan(job(spark, sf01)))
+    # Rankings and the table of pieces hold few rows, the log and its counts many.
+    many = [int(n) for keys, n in dealt if re.match("seq|item_id|user_id.*_visit|_key", keys)]
+    assert many and set(many) == {tasks}

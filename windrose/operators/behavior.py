@@ -10,6 +10,7 @@ from windrose.functions.timecols import bucket_end, bucket_of, duration_micros,
 from windrose.operators.ranking import top_n
 from windrose.operators.sequence import number_within
 from windrose.operators.windows import sliding_counts, tumbling_counts
+from windrose.sources.tables import once_per_seq
 
 
 def filter_behavior(df: DataFrame, keep: str | None = None, drop: str | None = None) -> DataFrame:
@@ -24,25 +25,27 @@ def filter_behavior(df: DataFrame, keep: str | None = None, drop: str | None = N
     return df
 
 
-def page_view_events(behavior: DataFrame) -> DataFrame:
+def page_view_events(behavior: DataFrame, tasks: int | None = None) -> DataFrame:
     """Views (behaviour exactly 'pv') with ``ts`` as a timestamp; one row per arrival."""
     views = filter_behavior(behavior, keep="pv")
-    return views.dropDuplicates(["seq"]).withColumn("ts", epoch_to_ts("ts", "s"))
+    return once_per_seq(views, tasks).withColumn("ts", epoch_to_ts("ts", "s"))
 
 
-def item_view_counts(views: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
+def item_view_counts(
+    views: DataFrame, size: str = "1 hour", slide: str = "5 minutes", tasks: int | None = None
+) -> DataFrame:
     """Views per item in every sliding window: item_id, window_end, cnt."""
-    return sliding_counts(views, size, slide, keys=["item_id"]).select("item_id", "window_end", "cnt")
+    return sliding_counts(views, size, slide, keys=["item_id"], tasks=tasks).select("item_id", "window_end", "cnt")
 
 
 def hot_items(
-    views: DataFrame, n: int = 5, size: str = "1 hour", slide: str = "5 minutes"
+    views: DataFrame, n: int = 5, size: str = "1 hour", slide: str = "5 minutes", tasks: int | None = None
 ) -> DataFrame:
     """The ``n`` most viewed items of each sliding window: window_end, rank, item_id, cnt.
 
     Ties on the count are broken by ascending item id.
     """
-    counts = item_view_counts(views, size, slide)
+    counts = item_view_counts(views, size, slide, tasks)
     ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("item_id")], n)
     return ranked.select("window_end", "rank", "item_id", "cnt")
 

@@ -47,19 +47,25 @@ def sliding_counts(
     keys: Sequence[str] = (),
     ts: str = "ts",
     count_col: str = "cnt",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Rows per sliding window and key: keys, window_end, cnt.
 
     A window of length ``size`` starts at every multiple of ``slide``; each row
     lies in ``size / slide`` windows. ``size`` must be a multiple of ``slide``.
+    Where there are many different keys, ``tasks`` says how many tasks share them.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("size must be a multiple of slide")
     k = size_us // slide_us
-    panes = df.groupBy(*keys, bucket_of(ts, slide_us).alias("_pane")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
+    rows = df.select(*keys, bucket_of(ts, slide_us).alias("_pane"))
+    if tasks:
+        rows = rows.repartition(tasks, *keys, "_pane")
+    panes = rows.groupBy(*keys, "_pane").agg(F.count(F.lit(1)).alias("_c"))
+    if tasks:
+        # All later steps find the panes of a key together.
+        panes = panes.repartition(tasks, *keys)
     # Window ends are cut into blocks of k, so that a running sum covers 2k panes at most
     # however long the log is. A pane counts towards k ends in a row: the rest of the block
     # in which the first of them lies, and the beginning of the next block.

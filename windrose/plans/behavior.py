@@ -11,19 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrose.operators import behavior as ops
 from windrose.operators import baskets, visits
-from windrose.sources.tables import read_events, read_table
+from windrose.sources.tables import read_events, read_table, task_count
 
 
-def _views(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tasks(spark: SparkSession, data_dir: str) -> int:
+    return task_count(read_table(spark, data_dir, "user_behavior"))
+
+
+def _views(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
     # Only four columns reach the operators; the scan prunes the rest and the
     # behaviour filter is pushed into the Parquet reader.
     raw = read_table(spark, data_dir, "user_behavior").select("seq", "user_id", "item_id", "behavior", "ts")
-    return ops.page_view_events(raw)
+    return ops.page_view_events(raw, tasks or _tasks(spark, data_dir))
 
 
 def hot_items(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Top five items by views in every 1 h window sliding by 5 min."""
-    return ops.hot_items(_views(spark, data_dir), n=n)
+    tasks = _tasks(spark, data_dir)
+    return ops.hot_items(_views(spark, data_dir, tasks), n=n, tasks=tasks)
 
 
 def hot_items_sql(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
