@@ -33,13 +33,20 @@ def hot_items(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def hot_items_sql(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """``hot_items`` stated as one SQL statement over a temporary view of the log."""
-    _views(spark, data_dir).createOrReplaceTempView("behavior_views")
+    tasks = _tasks(spark, data_dir)
+    _views(spark, data_dir, tasks).createOrReplaceTempView("behavior_views")
     return spark.sql(
         f"""
-        WITH counts AS (
-          SELECT window.end AS window_end, item_id, count(*) AS cnt
+        WITH views AS (
+          SELECT /*+ REPARTITION({tasks}, item_id, pane) */ item_id, window(ts, '5 minutes').end AS pane
           FROM behavior_views
-          GROUP BY window(ts, '1 hour', '5 minutes'), item_id
+        ),
+        panes AS (SELECT item_id, pane, count(*) AS views FROM views GROUP BY item_id, pane),
+        dealt AS (SELECT /*+ REPARTITION({tasks}, item_id) */ * FROM panes),
+        counts AS (
+          SELECT window_end, item_id, sum(views) AS cnt
+          FROM dealt LATERAL VIEW explode(sequence(pane, pane + INTERVAL 55 MINUTES, INTERVAL 5 MINUTES)) AS window_end
+          GROUP BY window_end, item_id
         )
         SELECT window_end, rank, item_id, cnt FROM (
           SELECT *, ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rank
