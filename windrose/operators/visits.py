@@ -9,26 +9,28 @@ from windrose.functions.timecols import utc_date
 from windrose.operators.sequence import lag_within, running_sum_within
 
 
-def shop_visits(events: DataFrame, gap: int = 1800) -> DataFrame:
+def shop_visits(events: DataFrame, gap: int = 1800, tasks: int | None = None) -> DataFrame:
     """Cut each user's events into visits, which lie more than ``gap`` seconds apart.
 
     Visits are numbered by a running count of their first rows, over pieces of the
-    ordered log, so a crawler with a large share of it is spread over many tasks.
+    ordered log, so a crawler with a large share of it is spread over many tasks
+    (``tasks``, or as many as the session has for a shuffle).
     Output: user_id, start_ts, end_ts, events, views, carts, purchases, items (different
     ones that were viewed).
     """
     rows = events.select("user_id", "item_id", "behavior", "ts", "seq")
-    rows = lag_within(rows, ["user_id"], ["ts", "seq"], ["ts"], 1)
+    rows = lag_within(rows, ["user_id"], ["ts", "seq"], ["ts"], 1, tasks)
     first = F.col("ts_lag1").isNull() | (F.col("ts") - F.col("ts_lag1") > gap)
-    rows = running_sum_within(rows.withColumn("_first", first.cast("int")), ["user_id"], ["ts", "seq"], "_first", "_visit")
+    rows = running_sum_within(rows.withColumn("_first", first.cast("int")), ["user_id"], ["ts", "seq"], "_first", "_visit", tasks)
+    dealt = lambda df, *keys: df.repartition(tasks, *keys) if tasks else df
     # Once per item, so that different items are counted without gathering those of a visit.
     was = lambda name: F.count_if(F.col("behavior") == name)
-    per_item = rows.groupBy("user_id", "_visit", "item_id").agg(
+    per_item = dealt(rows, "user_id", "_visit", "item_id").groupBy("user_id", "_visit", "item_id").agg(
         F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("events"),
         was("pv").alias("views"), was("cart").alias("carts"), was("buy").alias("purchases"),
     )
     counts = [F.sum(c).alias(c) for c in ("events", "views", "carts", "purchases")]
-    return per_item.groupBy("user_id", "_visit").agg(
+    return dealt(per_item, "user_id", "_visit").groupBy("user_id", "_visit").agg(
         F.timestamp_seconds(F.min("start")).alias("start_ts"), F.timestamp_seconds(F.max("end")).alias("end_ts"),
         *counts, F.count_if(F.col("views") > 0).alias("items"),
     ).drop("_visit")

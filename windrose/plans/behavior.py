@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrose.operators import behavior as ops
 from windrose.operators import baskets, visits
-from windrose.sources.tables import read_events, read_table, task_count
+from windrose.sources.tables import once_per_seq, read_table, task_count
 
 
 def _tasks(spark: SparkSession, data_dir: str) -> int:
@@ -58,7 +58,9 @@ def hot_items_sql(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def shop_visits(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
     """Visits of each user, cut where more than half an hour passes without an event."""
-    return visits.shop_visits(read_events(spark, data_dir, "user_behavior"), gap)
+    events = read_table(spark, data_dir, "user_behavior")
+    tasks = task_count(events)
+    return visits.shop_visits(once_per_seq(events, tasks), gap, tasks)
 
 
 SHOP_VISITS_SQL = """
