@@ -33,7 +33,7 @@ def test_no_python_or_cartesian_steps(spark, sf01):
 
 
 @pytest.mark.parametrize("job", [
-    behavior.hot_items, behavior.render_top_report, behavior.hot_items_sql, behavior.shop_visits,
+    behavior.hot_items, behavior.render_top_report, behavior.hot_items_sql, behavior.shop_visits, behavior.item_view_counts,
 ])
 def test_larger_logs_are_dealt_into_more_tasks(spark, sf01, monkeypatch, job):
     monkeypatch.setattr(tables, "TASK_ROWS", 1000)

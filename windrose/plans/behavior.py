@@ -95,7 +95,8 @@ FROM p QUALIFY rank <= 10
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per item in every 1 h window sliding by 5 min."""
-    return ops.item_view_counts(_views(spark, data_dir))
+    tasks = _tasks(spark, data_dir)
+    return ops.item_view_counts(_views(spark, data_dir, tasks), tasks=tasks)
 
 
 def render_top_report(spark: SparkSession, data_dir: str) -> DataFrame:
