@@ -27,7 +27,7 @@ RUN_WORDS, APART = 3, 5
 #: Words from the beginning of a seed to its end.
 SEED_WORDS = APART + RUN_WORDS
 #: Seeds are dealt out by their first so many bits, and as many of them as given are packed at a time.
-BUCKET_BITS, PACKED = 12, 1 << 20
+BUCKET_BITS, PACKED = 12, 1 << 19
 #: Seeds of one bucket that are looked through at once for those that occur again.
 MOST_HELD = 1 << 22
 #: Seeds with the same distance between both documents make up one block up to this many words apart.
