@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from windrose.operators.behavior import item_view_counts
 from windrose.plans import behavior, risk, traffic, trades
 from windrose.sources import tables
 
@@ -43,3 +45,19 @@ def test_larger_logs_are_dealt_into_more_tasks(spark, sf01, monkeypatch, job):
     # Rankings and the table of pieces hold few rows, the log and its counts many.
     many = [int(n) for keys, n in dealt if re.match("seq|item_id|user_id.*_visit|_key", keys)]
     assert many and set(many) == {tasks}
+
+
+def test_each_task_counts_few_windows(spark):
+    # Made up for the test: 20 items, each viewed every five minutes for three and a half days.
+    views = spark.range(20_000).select((F.col("id") % 20).alias("item_id"), F.timestamp_seconds(F.floor(F.col("id") / 20) * 300).alias("ts"))
+    counts = item_view_counts(views, tasks=8).select(F.spark_partition_id().alias("task"), "window_end")
+    # A ranking keeps its best rows per task and window, so these pairs say how many reach its last step.
+    assert counts.select("window_end").distinct().count() == 1011
+    assert counts.distinct().count() <= 1011 + 8 * 12
+
+
+@pytest.mark.parametrize("job", [behavior.hot_items, behavior.render_top_report, behavior.hot_items_sql])
+def test_rankings_deal_counts_by_time(spark, sf01, job):
+    tasks = tables.task_count(tables.read_table(spark, sf01, "user_behavior"))
+    dealt = re.findall(r"Exchange rangepartitioning\((\w+)#\w+ ASC NULLS FIRST, item_id#\w+ ASC NULLS FIRST, (\d+)\)", _plan(job(spark, sf01)))
+    assert dealt in ([("_block", str(tasks))], [("hour", str(tasks))])

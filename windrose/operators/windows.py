@@ -63,9 +63,6 @@ def sliding_counts(
     if tasks:
         rows = rows.repartition(tasks, *keys, "_pane")
     panes = rows.groupBy(*keys, "_pane").agg(F.count(F.lit(1)).alias("_c"))
-    if tasks:
-        # All later steps find the panes of a key together.
-        panes = panes.repartition(tasks, *keys)
     # Window ends are cut into blocks of k, so that a running sum covers 2k panes at most
     # however long the log is. A pane counts towards k ends in a row: the rest of the block
     # in which the first of them lies, and the beginning of the next block.
@@ -76,7 +73,12 @@ def sliding_counts(
     changes = F.when(first == block * k, F.array(change(block, first, c))).otherwise(
         F.array(change(block, first, c), change(block + 1, following, c), change(block + 1, first + k, -c))
     )
-    steps = panes.select(*keys, F.inline(changes)).groupBy(*keys, "_block", "_at").agg(F.sum("_n").alias("_n"))
+    changed = panes.select(*keys, F.inline(changes))
+    if tasks:
+        # A task gets all keys of a few windows, not a few keys of all windows: a ranking
+        # then keeps few rows per task, however long the log is.
+        changed = changed.repartitionByRange(tasks, "_block", *keys)
+    steps = changed.groupBy(*keys, "_block", "_at").agg(F.sum("_n").alias("_n"))
     in_order = Window.partitionBy(*keys, "_block").orderBy("_at")
     steps = steps.select(
         *keys, "_at",

@@ -42,11 +42,19 @@ def hot_items_sql(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
           FROM behavior_views
         ),
         panes AS (SELECT item_id, pane, count(*) AS views FROM views GROUP BY item_id, pane),
-        dealt AS (SELECT /*+ REPARTITION({tasks}, item_id) */ * FROM panes),
+        -- The windows of a pane end in one hour or two. A task gets all items of a few hours.
+        dealt AS (
+          SELECT /*+ REPARTITION_BY_RANGE({tasks}, hour, item_id) */ hour, item_id, pane, views
+          FROM panes LATERAL VIEW explode(sequence(
+            timestamp_seconds(unix_seconds(pane) - pmod(unix_seconds(pane), 3600)), pane + INTERVAL 55 MINUTES, INTERVAL 1 HOUR
+          )) AS hour
+        ),
         counts AS (
-          SELECT window_end, item_id, sum(views) AS cnt
-          FROM dealt LATERAL VIEW explode(sequence(pane, pane + INTERVAL 55 MINUTES, INTERVAL 5 MINUTES)) AS window_end
-          GROUP BY window_end, item_id
+          SELECT hour, window_end, item_id, sum(views) AS cnt
+          FROM dealt LATERAL VIEW explode(sequence(
+            greatest(pane, hour), least(pane, hour) + INTERVAL 55 MINUTES, INTERVAL 5 MINUTES
+          )) AS window_end
+          GROUP BY hour, window_end, item_id
         )
         SELECT window_end, rank, item_id, cnt FROM (
           SELECT *, ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rank
